@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 10_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting stops past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:

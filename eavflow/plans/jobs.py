@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eavflow.functions.sizing import collect_bounded, maybe_broadcast
+from eavflow.functions.sizing import collect_bounded, fits_broadcast
 from eavflow.operators.dimension import (DIMENSION_COLUMNS, denormalize_stocks, new_stock_rows,
                                          refresh_dimension_rows)
 from eavflow.operators.registry import MAX_ATTRIBUTES, describe_columns, lookup_dict, new_attributes
@@ -159,24 +159,41 @@ def resume_loads(m: Migration) -> list[LoadResult]:
 
 # -- purge and reload ----------------------------------------------------------------------------
 
-def active_set(m: Migration, period: Period) -> DataFrame:
-    """Stocks active in the period, broadcast when their count is under the bound (it is at most
-    the number of stocks), so the purges never shuffle the fact table on the hot stock."""
-    return maybe_broadcast(active_instruments(m.sources(), m.tables.stock, period)
-                           .withColumnRenamed("instrument_id", "__active"))
+@dataclass
+class ActiveSet:
+    ids: DataFrame          # one column, __active
+    broadcast: bool
+
 
+def active_set(m: Migration, period: Period) -> ActiveSet:
+    """Stocks active in the period, computed once. It holds at most one row per stock, so it is
+    checkpointed into the shared work folder (cutting the scan lineage, which both purges reuse)
+    and broadcast when under the size bound: the purges then never shuffle the fact table, whose
+    hot stock would otherwise land on one task."""
+    active = (active_instruments(m.sources(), m.tables.stock, period)
+              .withColumnRenamed("instrument_id", "__active").checkpoint())
+    small = fits_broadcast(active)
+    return ActiveSet(F.broadcast(active) if small else active, small)
 
-def surviving_facts(fact: DataFrame, active: DataFrame, period: Period, scope: str) -> DataFrame:
+
+def surviving_facts(fact: DataFrame, active: ActiveSet, period: Period, scope: str) -> DataFrame:
     """Facts a purge keeps. ``scope='history'`` removes every date of an active stock;
-    ``scope='period'`` only its dates inside the period, so facts outside it are not joined."""
+    ``scope='period'`` only its dates inside the period.
+
+    With a broadcast active set both are one pass over the facts with no shuffle. When the set
+    is too large to broadcast, the period scope joins only the facts dated in the period, so the
+    shuffle carries one period's facts and the rest stream through untouched.
+    """
     hit = F.col("instrument_id") == F.col("__active")
     if scope == "history":
-        return fact.join(active, hit, "left_anti")
+        return fact.join(active.ids, hit, "left_anti")
     if scope != "period":
         raise ValueError(f"scope must be 'period' or 'history', not {scope!r}")
     in_period = F.col("trade_date").between(F.lit(period.start), F.lit(period.end))
+    if active.broadcast:
+        return fact.join(active.ids, hit & in_period, "left_anti")
     outside = fact.where(~in_period | F.col("trade_date").isNull())
-    inside = fact.where(in_period).join(active, hit, "left_anti")
+    inside = fact.where(in_period).join(active.ids, hit, "left_anti")
     return outside.unionByName(inside)
 
 
@@ -196,7 +213,7 @@ def reload_period(m: Migration, period: Period, scope: str = "period") -> dict[s
     added = sync_attributes(m)
     active = active_set(m, period)
     dim_before = m.dimension.count()
-    kept_dim = m.dimension.join(active, F.col("id") == F.col("__active"), "left_anti")
+    kept_dim = m.dimension.join(active.ids, F.col("id") == F.col("__active"), "left_anti")
     dim_kept = m.lake.replace(DIMENSION, kept_dim.select(*DIMENSION_COLUMNS))
     lookup = lookup_dict(m.registry)
     fact_before = m.fact.count()

@@ -7,6 +7,7 @@ the given ones (read in place), runs the job, and returns the table or rows the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eavflow.plans import jobs
 from eavflow.plans.target import DIMENSION, FACT, REGISTRY, Migration, open_migration
@@ -124,8 +125,7 @@ def purge_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dimension without the rows of stocks active in the period."""
     m = fresh_migration(spark, tables_dir, "purge-dimension")
     active = jobs.active_set(m, Period(PERIOD_START, PERIOD_END))
-    from pyspark.sql import functions as F
-    kept = m.dimension.join(active, F.col("id") == F.col("__active"), "left_anti")
+    kept = m.dimension.join(active.ids, F.col("id") == F.col("__active"), "left_anti")
     m.lake.replace(DIMENSION, kept)
     return m.dimension
 
