@@ -296,3 +296,20 @@ def backfill_new_attributes(m: Migration) -> int:
     if not parts:
         return 0
     return m.lake.append(FACT, _union(parts))
+
+
+# -- quarantine ----------------------------------------------------------------------------------
+
+QUARANTINE = "quarantine"
+
+
+def quarantine_rows(m: Migration) -> int:
+    """Append every source row a load cannot use, with its first failing reason, to the
+    quarantine table. Loads skip exactly these rows already: the pending test requires a stock
+    id, a date and a load measure, which is what the reasons report the lack of."""
+    from eavflow.operators.quality import quarantine
+    t = m.tables
+    rows = _union([quarantine(df, src, t.stock, t.instrument) for src, df in m.sources()])
+    if not m.lake.exists(QUARANTINE):
+        m.lake.create(QUARANTINE, "source string, instrument_id bigint, trade_date date, reason string")
+    return m.lake.append(QUARANTINE, rows)

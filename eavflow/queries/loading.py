@@ -226,3 +226,40 @@ BACKFILL_NEW_ATTRIBUTES_SQL = f"""WITH {SYNCED_REGISTRY}
 SELECT * FROM ({facts_of(_loaded('instrument_daily'), INSTRUMENT_DAILY_CELLS)}
 UNION ALL {facts_of(_loaded('stock_daily'), STOCK_DAILY_CELLS)})
 WHERE attribute_id IN (SELECT id FROM new_attributes)"""
+
+
+def snapshot_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the nine source tables into a new lake with their declared schemas; rows read and
+    written per table."""
+    from eavflow.sources.lake import Lake
+    from eavflow.sources.snapshot import snapshot_tables
+    return snapshot_tables(spark, tables_dir, Lake(spark, new_folder(spark, "snapshot")))
+
+
+SNAPSHOT_SOURCE_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written FROM {t}"
+    for t in ("stock", "instrument", "financial_element", "stock_future", "future_contract", "index_future",
+              "market_index", "stock_daily", "instrument_daily"))
+
+
+def quarantine_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of both sources a load cannot use, with one reason each, written to the quarantine
+    table of a new lake and read back."""
+    m = fresh_migration(spark, tables_dir, "quarantine")
+    jobs.quarantine_rows(m)
+    return m.lake.read(jobs.QUARANTINE)
+
+
+QUARANTINE_DAILY_ROWS_SQL = """
+SELECT * FROM (SELECT 'instrument_daily' AS source, instrument_id, trade_date, CASE
+  WHEN instrument_id IS NULL THEN 'null_instrument' WHEN trade_date IS NULL THEN 'null_date'
+  WHEN instrument_id NOT IN (SELECT id FROM stock) AND instrument_id NOT IN (SELECT id FROM instrument) THEN 'unknown_instrument'
+  WHEN instrument_id NOT IN (SELECT id FROM stock) THEN 'not_stock'
+  WHEN open_price IS NULL AND close_price IS NULL AND status IS NULL AND trade_count IS NULL AND vwap IS NULL THEN 'no_measure'
+  END AS reason FROM instrument_daily
+UNION ALL SELECT 'stock_daily', instrument_id, trade_date, CASE
+  WHEN instrument_id IS NULL THEN 'null_instrument' WHEN trade_date IS NULL THEN 'null_date'
+  WHEN instrument_id NOT IN (SELECT id FROM stock) AND instrument_id NOT IN (SELECT id FROM instrument) THEN 'unknown_instrument'
+  WHEN instrument_id NOT IN (SELECT id FROM stock) THEN 'not_stock'
+  WHEN volume IS NULL AND dividend_yield IS NULL AND turnover IS NULL AND ex_dividend IS NULL AND vwap IS NULL THEN 'no_measure'
+  END FROM stock_daily) WHERE reason IS NOT NULL"""

@@ -122,25 +122,3 @@ bad AS (SELECT DISTINCT c.rid FROM cells c JOIN lookup l ON l.name = c.name WHER
                         AND f.attribute_id = l.attribute_id AND f.value = c.value))
 SELECT instrument_id, trade_date, open_price, close_price, status, trade_count, vwap FROM numbered
 WHERE rid IN (SELECT rid FROM bad)"""
-
-
-def quarantine_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of both sources a load cannot use, each with its first failing reason."""
-    t = Tables(spark, tables_dir)
-    return (q.quarantine(t.instrument_daily, INSTRUMENT_DAILY, t.stock, t.instrument)
-            .unionByName(q.quarantine(t.stock_daily, STOCK_DAILY, t.stock, t.instrument)))
-
-
-QUARANTINE_DAILY_ROWS_SQL = """
-SELECT * FROM (SELECT 'instrument_daily' AS source, instrument_id, trade_date, CASE
-  WHEN instrument_id IS NULL THEN 'null_instrument' WHEN trade_date IS NULL THEN 'null_date'
-  WHEN instrument_id NOT IN (SELECT id FROM stock) AND instrument_id NOT IN (SELECT id FROM instrument) THEN 'unknown_instrument'
-  WHEN instrument_id NOT IN (SELECT id FROM stock) THEN 'not_stock'
-  WHEN open_price IS NULL AND close_price IS NULL AND status IS NULL AND trade_count IS NULL AND vwap IS NULL THEN 'no_measure'
-  END AS reason FROM instrument_daily
-UNION ALL SELECT 'stock_daily', instrument_id, trade_date, CASE
-  WHEN instrument_id IS NULL THEN 'null_instrument' WHEN trade_date IS NULL THEN 'null_date'
-  WHEN instrument_id NOT IN (SELECT id FROM stock) AND instrument_id NOT IN (SELECT id FROM instrument) THEN 'unknown_instrument'
-  WHEN instrument_id NOT IN (SELECT id FROM stock) THEN 'not_stock'
-  WHEN volume IS NULL AND dividend_yield IS NULL AND turnover IS NULL AND ex_dividend IS NULL AND vwap IS NULL THEN 'no_measure'
-  END FROM stock_daily) WHERE reason IS NOT NULL"""

@@ -34,3 +34,21 @@ TARGET_TABLES = ("attribute_registry", "stock_dim", "fact")
 REGISTRY_SCHEMA = DECLARED["attribute_registry"]
 DIMENSION_SCHEMA = DECLARED["stock_dim"]
 FACT_SCHEMA = DECLARED["fact"]
+
+
+def ddl_fields(ddl: str) -> list[str]:
+    """Split a flat DDL string into 'name type' items, respecting parentheses."""
+    out, depth, cur = [], 0, []
+    for ch in ddl:
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        if ch == "," and depth == 0:
+            out.append("".join(cur).strip())
+            cur = []
+        else:
+            cur.append(ch)
+    if "".join(cur).strip():
+        out.append("".join(cur).strip())
+    return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eavflow.sources.schemas import DECLARED
+from eavflow.sources.schemas import DECLARED, ddl_fields
 
 
 def table_path(root: str, name: str) -> str:
@@ -27,8 +27,8 @@ def read_table(spark: SparkSession, root: str, name: str, declared: bool = False
 def check_declared(name: str, df: DataFrame) -> None:
     """Raise when ``df`` lacks a declared column of table ``name`` or holds it with another type."""
     have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    for item in DECLARED[name].split(","):
-        col, typ = item.strip().split(" ", 1)
+    for item in ddl_fields(DECLARED[name]):
+        col, typ = item.split(" ", 1)
         if col not in have:
             raise ValueError(f"table {name} lacks declared column {col}")
         if have[col].replace(" ", "") != typ.replace(" ", "").replace("integer", "int"):
