@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eavflow.plans import jobs
 from eavflow.plans.target import DIMENSION, FACT, REGISTRY, Migration, open_migration
 from eavflow.queries.sqltext import (INSTRUMENT_DAILY_CELLS, PENDING_INSTRUMENT_DAILY, PENDING_STOCK_DAILY,
-                                     STOCK_DAILY_CELLS, SYNCED_REGISTRY, facts_of)
+                                     SOURCE_COLUMNS_CTE, STOCK_DAILY_CELLS, SYNCED_REGISTRY, facts_of)
 from eavflow.session import new_folder
 from eavflow.spec import Period
 
@@ -263,3 +263,50 @@ UNION ALL SELECT 'stock_daily', instrument_id, trade_date, CASE
   WHEN instrument_id NOT IN (SELECT id FROM stock) THEN 'not_stock'
   WHEN volume IS NULL AND dividend_yield IS NULL AND turnover IS NULL AND ex_dividend IS NULL AND vwap IS NULL THEN 'no_measure'
   END FROM stock_daily) WHERE reason IS NOT NULL"""
+
+
+_PENDING_BOTH = (f"{facts_of(PENDING_INSTRUMENT_DAILY, INSTRUMENT_DAILY_CELLS)} UNION ALL "
+                 f"{facts_of(PENDING_STOCK_DAILY, STOCK_DAILY_CELLS)}")
+
+RUN_MIGRATION_SQL = f"""WITH {SYNCED_REGISTRY}
+SELECT 'attribute_registry' AS table_name, (SELECT COUNT(*) FROM new_attributes) AS rows_written
+UNION ALL SELECT 'stock_dim', (SELECT COUNT(*) FROM ({MIGRATE_DIMENSION_SQL}))
+UNION ALL SELECT 'fact', (SELECT COUNT(*) FROM ({_PENDING_BOTH}))"""
+
+_IN_PERIOD = "trade_date BETWEEN DATE '2023-03-01' AND DATE '2023-03-31'"
+_AFTER_RELOAD = f"({PURGE_FACTS_PERIOD_SQL} UNION ALL {_RELOADED})"
+_PENDING_AFTER = (PENDING_INSTRUMENT_DAILY.replace("FROM fact f", f"FROM {_AFTER_RELOAD} f"),
+                  PENDING_STOCK_DAILY.replace("FROM fact f", f"FROM {_AFTER_RELOAD} f"))
+_DIM_AFTER_PURGE = f"(SELECT * FROM stock_dim WHERE id IS NULL OR id NOT IN {_ACTIVE})"
+
+RUN_MIGRATION_WITH_PERIOD_SQL = f"""WITH {SYNCED_REGISTRY}
+SELECT 'attribute_registry' AS table_name, (SELECT COUNT(*) FROM new_attributes) AS rows_written
+UNION ALL SELECT 'stock_dim', (SELECT COUNT(*) FROM ({MIGRATE_DIMENSION_SQL.replace("FROM stock_dim", "FROM " + _DIM_AFTER_PURGE + " d")}))
+UNION ALL SELECT 'stock_dim_purged', (SELECT COUNT(*) FROM stock_dim WHERE id IN {_ACTIVE})
+UNION ALL SELECT 'fact', (SELECT COUNT(*) FROM ({_RELOADED}))
+  + (SELECT COUNT(*) FROM ({facts_of(_PENDING_AFTER[0], INSTRUMENT_DAILY_CELLS)}))
+  + (SELECT COUNT(*) FROM ({facts_of(_PENDING_AFTER[1], STOCK_DAILY_CELLS)}))
+UNION ALL SELECT 'fact_purged', (SELECT COUNT(*) FROM fact WHERE instrument_id IN {_ACTIVE} AND {_IN_PERIOD})"""
+
+# A first migration: ids over all measure columns from 1, every usable row of both sources.
+_FIRST_LOOKUP = ("lookup AS (SELECT name, MAX(id) AS attribute_id FROM (SELECT CAST(ROW_NUMBER() OVER "
+                 "(ORDER BY name, dtype) AS BIGINT) AS id, name, dtype FROM (SELECT DISTINCT name, dtype "
+                 "FROM source_columns)) GROUP BY name)")
+_USABLE = "instrument_id IN (SELECT id FROM stock) AND trade_date IS NOT NULL"
+INITIAL_MIGRATION_SQL = (
+    f"WITH {SOURCE_COLUMNS_CTE}, {_FIRST_LOOKUP} "
+    + facts_of(f"SELECT * FROM instrument_daily WHERE {_USABLE} AND (open_price IS NOT NULL OR close_price IS NOT NULL "
+               "OR status IS NOT NULL OR trade_count IS NOT NULL OR vwap IS NOT NULL)", INSTRUMENT_DAILY_CELLS)
+    + " UNION ALL "
+    + facts_of(f"SELECT * FROM stock_daily WHERE {_USABLE} AND (volume IS NOT NULL OR dividend_yield IS NOT NULL "
+               "OR turnover IS NOT NULL OR ex_dividend IS NOT NULL OR vwap IS NOT NULL)", STOCK_DAILY_CELLS))
+
+_RANGE = "trade_date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'"
+_ACTIVE_MONTHS = f"""(SELECT DISTINCT instrument_id, date_trunc('month', trade_date) AS m FROM (
+    SELECT instrument_id, trade_date FROM stock_daily UNION ALL SELECT instrument_id, trade_date FROM instrument_daily)
+  WHERE {_RANGE} AND instrument_id IN (SELECT id FROM stock))"""
+MONTHLY_RELOAD_RANGE_SQL = f"""WITH {SYNCED_REGISTRY}
+SELECT f.* FROM fact f WHERE NOT EXISTS (SELECT 1 FROM {_ACTIVE_MONTHS} a
+  WHERE a.instrument_id = f.instrument_id AND a.m = date_trunc('month', f.trade_date))
+UNION ALL {facts_of(f"SELECT * FROM instrument_daily WHERE {_RANGE} AND instrument_id IN (SELECT id FROM stock)", INSTRUMENT_DAILY_CELLS)}
+UNION ALL {facts_of(f"SELECT * FROM stock_daily WHERE {_RANGE} AND instrument_id IN (SELECT id FROM stock)", STOCK_DAILY_CELLS)}"""

@@ -68,3 +68,11 @@ def pivot_facts_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .agg(F.array_sort(F.collect_set("value")).alias("vals")))
     return (per_name.groupBy("instrument_id", "trade_date")
                     .agg(F.map_from_entries(F.collect_list(F.struct("name", "vals"))).alias("values")))
+
+
+PIVOT_FACTS_TO_WIDE_SQL = """
+WITH names AS (SELECT DISTINCT id, name FROM attribute_registry WHERE id IS NOT NULL AND name IS NOT NULL),
+per_name AS (SELECT f.instrument_id, f.trade_date, n.name, list_sort(list(DISTINCT f.value)) AS vals
+             FROM fact f JOIN names n ON n.id = f.attribute_id GROUP BY 1, 2, 3)
+SELECT instrument_id, trade_date, map_from_entries(list(struct_pack(k := name, v := vals))) AS "values"
+FROM per_name GROUP BY 1, 2"""
