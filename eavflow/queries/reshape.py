@@ -55,15 +55,14 @@ def pivot_facts_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per (instrument, day) of fact: a map from attribute name to the sorted
     distinct values of that day. Facts of unregistered attributes are left out.
 
-    The facts are shuffled once on (instrument, day), a key the hot stock spreads over its trade
-    dates; both groupings then run inside that partitioning. The registry join is a broadcast of
-    a catalog-sized table.
+    The first grouping collects distinct values per (instrument, day, name) with map-side partial
+    aggregation, so repeated facts collapse before any shuffle; the second gathers at most one
+    entry per attribute name. The registry join is a broadcast of a catalog-sized table.
     """
     t = Tables(spark, tables_dir)
     names = (t.attribute_registry.where(F.col("id").isNotNull() & F.col("name").isNotNull())
              .select(F.col("id").alias("attribute_id"), "name").distinct())
-    # One shuffle on (instrument, day) serves both groupings below.
-    named = t.fact.join(F.broadcast(names), "attribute_id").repartition("instrument_id", "trade_date")
+    named = t.fact.join(F.broadcast(names), "attribute_id")
     per_name = (named.groupBy("instrument_id", "trade_date", "name")
                      .agg(F.array_sort(F.collect_set("value")).alias("vals")))
     return (per_name.groupBy("instrument_id", "trade_date")
