@@ -23,6 +23,7 @@ from eavflow.operators.reshape import to_facts
 from eavflow.operators.selection import (active_instruments, extract_period, find_pending,
                                          restrict_to_stocks)
 from eavflow.plans.target import DIMENSION, FACT, REGISTRY, Migration
+from eavflow.sources.lake import month_of
 from eavflow.spec import Period, WideSource
 
 FACT_COLUMNS = ["instrument_id", "attribute_id", "trade_date", "value"]
@@ -35,9 +36,23 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
+@dataclass
+class Counted:
+    """Row count of a DataFrame taken while a write runs it."""
+    df: DataFrame
+    obs: Observation
+
+    def rows(self) -> int:
+        try:
+            return int(self.obs.get["rows"])
+        except Exception:
+            # An empty input can be planned away together with its observation; count it then.
+            return self.df.count()
+
+
+def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Counted]:
     obs = Observation(f"{label}_{uuid.uuid4().hex}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), Counted(df, obs)
 
 
 # -- registry ------------------------------------------------------------------------------------
@@ -75,8 +90,8 @@ def refresh_dimension(m: Migration) -> dict[str, int]:
                                      .select(*DIMENSION_COLUMNS), "kept")
     before = old.count()
     m.lake.replace(DIMENSION, kept_df.unionByName(flat.select(*DIMENSION_COLUMNS)))
-    kept = int(kept_obs.get["rows"])
-    return {"inserted": int(flat_obs.get["rows"]), "replaced": before - kept, "kept": kept}
+    kept = kept_obs.rows()
+    return {"inserted": flat_obs.rows(), "replaced": before - kept, "kept": kept}
 
 
 # -- facts ---------------------------------------------------------------------------------------
@@ -205,27 +220,54 @@ def reloaded_facts(m: Migration, period: Period, lookup: dict[str, int]) -> Data
     return _union(parts)
 
 
+def period_months(period: Period) -> set[str]:
+    """First days of the calendar months the period overlaps, as the lake names them."""
+    return {month_of(p.start) for p in period.months()}
+
+
+def purge_and_reload(m: Migration, period: Period, scope: str, active: ActiveSet,
+                     reload: DataFrame | None) -> tuple[int, int]:
+    """Replace the facts of the months the purge can touch with their survivors plus ``reload``,
+    in one write; other months are not read. Returns (facts purged, facts reloaded)."""
+    months = period_months(period) if scope == "period" else None
+    before = m.lake.read(FACT, months).count()
+    obs = {}
+
+    def build(touched: DataFrame) -> DataFrame:
+        survivors, obs["kept"] = _observed(surviving_facts(touched, active, period, scope)
+                                           .select(*FACT_COLUMNS), "survivors")
+        if reload is None:
+            return survivors
+        reloaded, obs["reloaded"] = _observed(reload, "reloaded")
+        return survivors.unionByName(reloaded)
+
+    m.lake.rewrite_months(FACT, months, build)
+    reloaded = obs["reloaded"].rows() if reload is not None else 0
+    return before - obs["kept"].rows(), reloaded
+
+
+def purge_facts(m: Migration, period: Period, scope: str = "period") -> int:
+    """Remove the facts of stocks active in the period: only those dated in it, or with
+    ``scope='history'`` all of them, as the original system did. Returns facts removed."""
+    return purge_and_reload(m, period, scope, active_set(m, period), None)[0]
+
+
 def reload_period(m: Migration, period: Period, scope: str = "period") -> dict[str, int]:
     """Purge and reload one period. In order: sync the registry; drop the dimension rows of the
     active stocks; replace the facts with the survivors plus the reloaded facts in one write;
     migrate the dimension. ``scope='history'`` purges every date of the active stocks, as the
-    original system did; the default keeps their dates outside the period."""
+    original system did; the default keeps their dates outside the period, and then only the
+    months of the period are read and rewritten."""
     added = sync_attributes(m)
     active = active_set(m, period)
     dim_before = m.dimension.count()
     kept_dim = m.dimension.join(active.ids, F.col("id") == F.col("__active"), "left_anti")
     dim_kept = m.lake.replace(DIMENSION, kept_dim.select(*DIMENSION_COLUMNS))
     lookup = lookup_dict(m.registry)
-    fact_before = m.fact.count()
-    survivors, surv_obs = _observed(surviving_facts(m.fact, active, period, scope).select(*FACT_COLUMNS),
-                                    "survivors")
-    reloaded, rel_obs = _observed(reloaded_facts(m, period, lookup), "reloaded")
-    m.lake.replace(FACT, survivors.unionByName(reloaded))
-    kept = int(surv_obs.get["rows"])
+    purged, reloaded = purge_and_reload(m, period, scope, active, reloaded_facts(m, period, lookup))
     migrated = migrate_dimension(m)
     return {"attribute_registry": added, "stock_dim_purged": dim_before - dim_kept,
-            "stock_dim": migrated, "fact_purged": fact_before - kept,
-            "fact": int(rel_obs.get["rows"])}
+            "stock_dim": migrated, "fact_purged": purged, "fact": reloaded}
 
 
 def reload_range(m: Migration, rng: Period, scope: str = "period") -> list[dict[str, int]]:

@@ -52,5 +52,5 @@ def open_migration(spark: SparkSession, sources_root: str, lake_root: str,
         if lake.exists(name):
             continue
         paths = [table_path(target_root, name)] if target_root else []
-        lake.create(name, DECLARED[name], paths)
+        lake.create(name, DECLARED[name], paths, month_col="trade_date" if name == FACT else None)
     return Migration(spark, sources_root, lake)

@@ -95,9 +95,7 @@ SELECT * FROM ({MIGRATE_DIMENSION_SQL.split('WHERE s.id NOT IN')[0]})"""
 
 def _purge(spark: SparkSession, tables_dir: str, scope: str) -> DataFrame:
     m = fresh_migration(spark, tables_dir, f"purge-{scope}")
-    active = jobs.active_set(m, Period(PERIOD_START, PERIOD_END))
-    m.lake.replace(FACT, jobs.surviving_facts(m.fact, active, Period(PERIOD_START, PERIOD_END), scope)
-                   .select(*jobs.FACT_COLUMNS))
+    jobs.purge_facts(m, Period(PERIOD_START, PERIOD_END), scope)
     return m.fact
 
 

@@ -28,5 +28,9 @@ def snapshot_tables(spark: SparkSession, source_root: str, lake: Lake,
         if not lake.exists(name):
             lake.create(name, DECLARED[name])
         written = lake.replace(name, observed)
-        out.append((name, int(obs.get["rows"]), written))
+        try:
+            read = int(obs.get["rows"])
+        except Exception:
+            read = df.count()
+        out.append((name, read, written))
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")

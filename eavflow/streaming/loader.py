@@ -122,8 +122,7 @@ def start_evolving_stream(m: Migration, source: WideSource, input_dir: str, name
 def appended_since_start(m: Migration, name: str) -> DataFrame:
     """Facts the stream ``name`` appended: the segments committed under its batch tags."""
     st = m.lake.state(FACT)
-    prefix = f"{name}-"
-    paths = [p for p in st.segments if os.path.basename(p).startswith(f"seg-{prefix}")]
+    paths = [p for p in st.paths if f"/seg-{name}-" in p]
     if not paths:
         return m.spark.createDataFrame([], st.schema)
     return m.spark.read.schema(st.schema).parquet(*paths)
