@@ -82,7 +82,7 @@ def start_stream(m: Migration, source: WideSource, input_dir: str, schema: str,
 
 
 def start_evolving_stream(m: Migration, source: WideSource, input_dir: str, name: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                          max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Like ``start_stream``, for files whose columns grow over time.
 
     The stream tracks arriving file paths only (file contents are not read by the listing).
@@ -110,9 +110,8 @@ def start_evolving_stream(m: Migration, source: WideSource, input_dir: str, name
         m.lake.append(FACT, facts, tag=tag)
 
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", "*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", "*.parquet")
+              .option("maxFilesPerTrigger", max_files_per_trigger))
     writer = (reader.load(input_dir).select("path").writeStream.foreachBatch(load)
               .option("checkpointLocation", f"{_stream_dir(m, name)}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
