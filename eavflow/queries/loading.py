@@ -1,7 +1,7 @@
 """Queries that run migration jobs into a fresh lake and show the result.
 
 Each run opens a new lake under the session's shared work folder whose target tables start as
-the given ones (read in place), runs the job, and returns the table or rows the job is judged by.
+the given ones (read in place), runs the job, and returns the table or rows the job changed.
 """
 
 from __future__ import annotations
