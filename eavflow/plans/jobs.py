@@ -246,6 +246,13 @@ def purge_and_reload(m: Migration, period: Period, scope: str, active: ActiveSet
     return before - obs["kept"].rows(), reloaded
 
 
+def facts_in_period(m: Migration, period: Period) -> DataFrame:
+    """The facts dated in the period. Only segments of the period's months are listed and read;
+    within them the date bounds reach the Parquet scan."""
+    return (m.lake.read(FACT, period_months(period))
+            .where(F.col("trade_date").between(F.lit(period.start), F.lit(period.end))))
+
+
 def purge_facts(m: Migration, period: Period, scope: str = "period") -> int:
     """Remove the facts of stocks active in the period: only those dated in it, or with
     ``scope='history'`` all of them, as the original system did. Returns facts removed."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eavflow.functions.types import dtype_family, is_loadable
 from eavflow.operators import registry as reg
-from eavflow.queries.sqltext import NEW_ATTRIBUTES_CTE, SOURCE_COLUMNS_CTE, SYNCED_REGISTRY
+from eavflow.queries.sqltext import DTYPE_FAMILY, NEW_ATTRIBUTES_CTE, SOURCE_COLUMNS_CTE, SYNCED_REGISTRY
 from eavflow.sources.tables import Tables
 from eavflow.spec import INSTRUMENT_DAILY, STOCK_DAILY
 
@@ -107,6 +107,14 @@ def validate_source_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "source string, name string, dtype string, verdict string")
 
 
+VALIDATE_SOURCE_SCHEMAS_SQL = f"""
+SELECT DISTINCT table_name AS source, column_name AS name, {DTYPE_FAMILY} AS dtype,
+  CASE WHEN column_name IN ('instrument_id', 'trade_date') THEN 'key' WHEN column_name = 'id' THEN 'ignored'
+       WHEN data_type LIKE 'STRUCT%' OR data_type LIKE 'MAP%' OR data_type LIKE '%[]' OR data_type = 'BLOB'
+            OR data_type LIKE 'INTERVAL%' THEN 'rejected' ELSE 'measure' END AS verdict
+FROM information_schema.columns WHERE table_name IN ('instrument_daily', 'stock_daily')"""
+
+
 def measure_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of non-NULL cells per measure column of each source, in one scan per source."""
     t = Tables(spark, tables_dir)

@@ -308,3 +308,16 @@ SELECT f.* FROM fact f WHERE NOT EXISTS (SELECT 1 FROM {_ACTIVE_MONTHS} a
   WHERE a.instrument_id = f.instrument_id AND a.m = date_trunc('month', f.trade_date))
 UNION ALL {facts_of(f"SELECT * FROM instrument_daily WHERE {_RANGE} AND instrument_id IN (SELECT id FROM stock)", INSTRUMENT_DAILY_CELLS)}
 UNION ALL {facts_of(f"SELECT * FROM stock_daily WHERE {_RANGE} AND instrument_id IN (SELECT id FROM stock)", STOCK_DAILY_CELLS)}"""
+
+
+def facts_for_period(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
+                     end: str = PERIOD_END) -> DataFrame:
+    """The facts dated in the period, after an incremental load of both sources, read through
+    the month layout of the fact table."""
+    m = fresh_migration(spark, tables_dir, "period-facts")
+    jobs.run_migration(m)
+    return jobs.facts_in_period(m, Period(start, end))
+
+
+FACTS_FOR_PERIOD_SQL = (f"WITH {SYNCED_REGISTRY} SELECT * FROM (SELECT * FROM fact UNION ALL {_PENDING_BOTH}) "
+                        "WHERE trade_date BETWEEN DATE '2023-03-01' AND DATE '2023-03-31'")
