@@ -126,7 +126,7 @@ def measure_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         parts.append(long.select(F.lit(src.name).alias("source"), "name",
                                  F.col("__rows").cast("bigint").alias("row_count"),
                                  F.col("filled").cast("bigint").alias("filled"),
-                                 (F.col("filled") / F.col("__rows")).cast("double").alias("fill_rate")))
+                                 F.try_divide(F.col("filled"), F.col("__rows")).cast("double").alias("fill_rate")))
     return parts[0].unionByName(parts[1])
 
 

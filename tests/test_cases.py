@@ -200,3 +200,10 @@ def test_invalid_values_by_type(spark):
                                  "instrument_id bigint, attribute_id bigint, trade_date date, value string")
     bad = sorted(r["value"] for r in invalid_fact_values(fact, registry).collect())
     assert bad == sorted([" 12", "99999999999", "1e", "2023-02-30", "True"])
+
+
+def test_fill_rates_of_empty_sources_do_not_fail(spark):
+    from eavflow.queries import catalog
+    tables = write_tables(spark)
+    rows_out = catalog.measure_fill_rates(spark, tables).collect()
+    assert rows_out and all(r["row_count"] == 0 and r["fill_rate"] is None for r in rows_out)
