@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eavflow.functions.sizing import collect_bounded, fits_broadcast
-from eavflow.operators.dimension import (DIMENSION_COLUMNS, denormalize_stocks, new_stock_rows,
-                                         refresh_dimension_rows)
+from eavflow.operators.dimension import DIMENSION_COLUMNS, denormalize_stocks, new_stock_rows
 from eavflow.operators.registry import MAX_ATTRIBUTES, describe_columns, lookup_dict, new_attributes
 from eavflow.operators.reshape import to_facts
 from eavflow.operators.selection import (active_instruments, extract_period, find_pending,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eavflow.session import work_root
 from eavflow.sources.lake import Lake
 from eavflow.sources.schemas import DECLARED, TARGET_TABLES
 from eavflow.sources.tables import Tables, table_path
@@ -46,7 +47,9 @@ def open_migration(spark: SparkSession, sources_root: str, lake_root: str,
                    target_root: str | None = None) -> Migration:
     """A migration whose lake starts from the target tables in ``target_root`` (read in place,
     never copied), or from empty targets when ``target_root`` is None. An existing lake at
-    ``lake_root`` is reopened as it stands."""
+    ``lake_root`` is reopened as it stands. The session must name a shared checkpoint folder
+    (``spark.checkpoint.dir``), where jobs cut lineage."""
+    work_root(spark)
     lake = Lake(spark, lake_root)
     for name in TARGET_TABLES:
         if lake.exists(name):

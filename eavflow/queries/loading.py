@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eavflow.plans import jobs
-from eavflow.plans.target import DIMENSION, FACT, REGISTRY, Migration, open_migration
+from eavflow.plans.target import DIMENSION, FACT, Migration, open_migration
 from eavflow.queries.sqltext import (INSTRUMENT_DAILY_CELLS, PENDING_INSTRUMENT_DAILY, PENDING_STOCK_DAILY,
                                      SOURCE_COLUMNS_CTE, STOCK_DAILY_CELLS, SYNCED_REGISTRY, facts_of)
 from eavflow.session import new_folder

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eavflow.operators import quality as q
 from eavflow.operators import registry as reg
 from eavflow.queries.catalog import _synced_registry
 from eavflow.queries.sqltext import INSTRUMENT_DAILY_CELLS, SYNCED_REGISTRY, cells
 from eavflow.sources.tables import Tables
-from eavflow.spec import INSTRUMENT_DAILY, STOCK_DAILY
+from eavflow.spec import INSTRUMENT_DAILY
 
 
 def duplicate_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

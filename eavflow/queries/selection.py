@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eavflow.operators import selection as sel
-from eavflow.operators.reshape import any_present
 from eavflow.queries.sqltext import PENDING_INSTRUMENT_DAILY, PENDING_STOCK_DAILY
 from eavflow.sources.tables import Tables
 from eavflow.spec import INSTRUMENT_DAILY, STOCK_DAILY, Period

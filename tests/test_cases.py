@@ -1,9 +1,6 @@
 """Hand-written cases for the decisions the migration makes on small, odd inputs."""
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from eavflow.operators import registry as reg
 from eavflow.operators.reshape import to_facts, unpivot_cells
