@@ -7,6 +7,7 @@ Commands
   dedupe    rewrite the facts with exact repeats collapsed
   refresh   upsert the stock dimension from the current source stocks
   upsert    merge the current instrument_daily stock rows into the facts
+  compact   merge small month segments of the facts (only the months of --start/--end if given)
 
 The lake folder must be shared by the Spark driver and every executor. On first use its target
 tables start as those in --target (read in place), or empty without it. Counts are printed as
@@ -27,7 +28,7 @@ from eavflow.spec import Period
 
 def main(argv: list[str] | None = None) -> dict:
     p = argparse.ArgumentParser(prog="eavflow", description=__doc__.splitlines()[0])
-    p.add_argument("command", choices=["run", "reload", "resume", "dedupe", "refresh", "upsert"])
+    p.add_argument("command", choices=["run", "reload", "resume", "dedupe", "refresh", "upsert", "compact"])
     p.add_argument("--sources", required=True, help="folder of source tables, one Parquet per table")
     p.add_argument("--lake", required=True, help="shared folder holding the target tables")
     p.add_argument("--target", help="folder of target tables to start from on first use")
@@ -50,6 +51,8 @@ def main(argv: list[str] | None = None) -> dict:
         out = [r.__dict__ for r in jobs.resume_loads(m)]
     elif a.command == "dedupe":
         out = {"fact": jobs.dedupe_facts(m)}
+    elif a.command == "compact":
+        out = {"fact": jobs.compact_facts(m, period)}
     elif a.command == "refresh":
         out = jobs.refresh_dimension(m)
     else:

@@ -301,6 +301,13 @@ def run_migration(m: Migration, period: Period | None = None) -> dict[str, int]:
 
 # -- maintenance ---------------------------------------------------------------------------------
 
+def compact_facts(m: Migration, period: Period | None = None) -> int:
+    """Rewrite the facts of the period's months (all months without one) unchanged, merging the
+    many small month segments that frequent appends leave into files of the advisory size."""
+    months = period_months(period) if period is not None else None
+    return m.lake.rewrite_months(FACT, months, lambda df: df)
+
+
 def dedupe_facts(m: Migration) -> int:
     """Rewrite the facts with exact repeats collapsed; a second run changes nothing."""
     return m.lake.replace(FACT, m.fact.distinct())

@@ -84,3 +84,17 @@ def test_concurrent_commit_retries(spark, lake):
     assert lake.append("fact", facts(spark, [(2, 1, d, "b")])) == 1
     assert lake.read("fact").count() == 2
     assert len(os.listdir(lake._manifest_dir("fact"))) == 4
+
+
+def test_compaction_keeps_rows_and_merges_segments(spark, tmp_path):
+    from eavflow.plans import jobs
+    from eavflow.plans.target import open_migration
+    from tests.tables import write_tables
+    tables = write_tables(spark)
+    m = open_migration(spark, tables, str(tmp_path / "lake"), tables)
+    for day in (3, 4, 5):
+        m.lake.append("fact", facts(spark, [(1, 1, dt.date(2023, 3, day), "v")]))
+    assert len(m.lake.state("fact").segments) == 3
+    assert jobs.compact_facts(m) == 3
+    assert len(m.lake.state("fact").segments) == 1
+    assert m.fact.count() == 3
