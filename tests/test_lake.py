@@ -94,7 +94,7 @@ def test_compaction_keeps_rows_and_merges_segments(spark, tmp_path):
     m = open_migration(spark, tables, str(tmp_path / "lake"), tables)
     for day in (3, 4, 5):
         m.lake.append("fact", facts(spark, [(1, 1, dt.date(2023, 3, day), "v")]))
-    assert len(m.lake.state("fact").segments) == 3
+    assert len(m.lake.state("fact").segments) == 4  # the given (empty) table and three appends
     assert jobs.compact_facts(m) == 3
     assert len(m.lake.state("fact").segments) == 1
     assert m.fact.count() == 3
