@@ -204,3 +204,16 @@ def test_fill_rates_of_empty_sources_do_not_fail(spark):
     tables = write_tables(spark)
     rows_out = catalog.measure_fill_rates(spark, tables).collect()
     assert rows_out and all(r["row_count"] == 0 and r["fill_rate"] is None for r in rows_out)
+
+
+def test_period_reload_run_twice_equals_once(spark, tmp_path):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    once = open_migration(spark, folder, str(tmp_path / "once"), folder)
+    twice = open_migration(spark, folder, str(tmp_path / "twice"), folder)
+    period = Period("2023-03-01", "2023-03-31")
+    jobs.reload_period(once, period)
+    jobs.reload_period(twice, period)
+    jobs.reload_period(twice, period)
+    assert sorted(map(tuple, once.fact.collect()), key=str) == sorted(map(tuple, twice.fact.collect()), key=str)
+    assert sorted(map(tuple, once.dimension.collect()), key=str) == sorted(map(tuple, twice.dimension.collect()), key=str)
