@@ -57,3 +57,36 @@ def to_facts(df: DataFrame, source: WideSource, lookup: dict[str, int],
                                              F.col("name")))).otherwise(attr).cast("bigint")
     return cells.select(F.col(ent).alias("instrument_id"), attr.alias("attribute_id"),
                         F.col(day).alias("trade_date"), "value")
+
+
+def cell_arrays(df: DataFrame, source: WideSource, lookup: dict[str, int],
+                measures: list[str] | None = None) -> DataFrame:
+    """(instrument_id, trade_date, cells): each row's load measures as an array of
+    (attribute_id, value) structs, values rendered, NULL cells kept as NULL values.
+
+    Rows of sources with different columns share this shape, so several sources can be unioned
+    and filtered together before their cells are exploded. A non-NULL cell of an unregistered
+    measure fails the job.
+    """
+    cols = measures if measures is not None else source.load_measures(df)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    ent, day = source.keys
+
+    def attr(c: str):
+        if c in lookup:
+            return F.lit(lookup[c]).cast("bigint")
+        return F.when(F.col(f"`{c}`").isNotNull(),
+                      F.raise_error(F.lit(f"measure of {source.name} not in the registry: {c}"))
+                      ).cast("bigint")
+
+    cells = F.array(*[F.struct(attr(c).alias("attribute_id"), render_cell(f"`{c}`", types[c], c).alias("value"))
+                      for c in cols])
+    return df.select(F.col(ent).alias("instrument_id"), F.col(day).alias("trade_date"), cells.alias("cells"))
+
+
+def explode_cells(df: DataFrame) -> DataFrame:
+    """Facts (instrument_id, attribute_id, trade_date, value) of ``cell_arrays`` rows, one per
+    non-NULL cell."""
+    return (df.select("instrument_id", "trade_date", F.inline("cells"))
+              .where(F.col("value").isNotNull())
+              .select("instrument_id", "attribute_id", "trade_date", "value"))

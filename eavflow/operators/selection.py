@@ -48,15 +48,19 @@ def exclude_loaded(df: DataFrame, fact: DataFrame, source: WideSource) -> DataFr
     return df.join(keys, cond, "left_anti")
 
 
+def pending_candidates(df: DataFrame, source: WideSource) -> DataFrame:
+    """Rows with both keys that hold at least one load measure (NaN and '' count as held)."""
+    ent, day = source.keys
+    return df.where(F.col(ent).isNotNull() & F.col(day).isNotNull() & any_present(df, source.load_measures(df)))
+
+
 def find_pending(df: DataFrame, stock: DataFrame, fact: DataFrame, source: WideSource) -> DataFrame:
     """Rows of source stocks, with both keys, holding a load measure, whose day has no fact.
 
     Rows are returned unchanged and once per input row, so repeated rows stay repeated.
     """
-    ent, day = source.keys
-    measures = source.load_measures(df)
-    candidates = df.where(F.col(ent).isNotNull() & F.col(day).isNotNull() & any_present(df, measures))
-    return restrict_to_stocks(exclude_loaded(candidates, fact, source), stock, ent)
+    return restrict_to_stocks(exclude_loaded(pending_candidates(df, source), fact, source), stock,
+                              source.entity_col)
 
 
 def extract_period(df: DataFrame, stock: DataFrame, period: Period, source: WideSource) -> DataFrame:

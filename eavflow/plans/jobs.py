@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from eavflow.functions.sizing import collect_bounded, fits_broadcast
 from eavflow.operators.dimension import DIMENSION_COLUMNS, denormalize_stocks, new_stock_rows
 from eavflow.operators.registry import MAX_ATTRIBUTES, describe_columns, lookup_dict, new_attributes
-from eavflow.operators.reshape import to_facts
-from eavflow.operators.selection import (active_instruments, extract_period, find_pending,
-                                         restrict_to_stocks)
+from eavflow.operators.reshape import cell_arrays, explode_cells, to_facts
+from eavflow.operators.selection import (active_instruments, exclude_loaded, extract_period,
+                                         pending_candidates, restrict_to_stocks)
 from eavflow.plans.target import DIMENSION, FACT, REGISTRY, Migration
 from eavflow.sources.lake import month_of
 from eavflow.spec import Period, WideSource
 
 FACT_COLUMNS = ["instrument_id", "attribute_id", "trade_date", "value"]
+# Key columns of the unioned cell rows, named as in the facts.
+FACT_KEYS = WideSource("facts")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -97,9 +99,15 @@ def refresh_dimension(m: Migration) -> dict[str, int]:
 
 def pending_facts(m: Migration, fact: DataFrame, sources: list[tuple[WideSource, DataFrame]],
                   lookup: dict[str, int]) -> DataFrame:
-    """Facts of every pending row of ``sources``, judged against ``fact``."""
-    stock = m.tables.stock
-    return _union([to_facts(find_pending(df, stock, fact, src), src, lookup) for src, df in sources])
+    """Facts of every pending row of ``sources``, judged against ``fact``.
+
+    The sources' candidate rows are brought to one shape (keys plus an array of rendered cells)
+    and unioned, so the loaded days of the facts are aggregated and anti-joined once for all
+    sources, before the cells are exploded into facts.
+    """
+    rows = _union([cell_arrays(pending_candidates(df, src), src, lookup) for src, df in sources])
+    pending = restrict_to_stocks(exclude_loaded(rows, fact, FACT_KEYS), m.tables.stock)
+    return explode_cells(pending)
 
 
 @dataclass
