@@ -60,8 +60,13 @@ def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFra
 def new_attributes(registry: DataFrame, columns: DataFrame) -> DataFrame:
     """Registry rows a sync would add: unregistered (name, dtype) pairs, numbered after the max id
     in order of name then dtype. Names compare exactly and case-sensitively."""
-    fresh = not_in(union_columns(columns), "name", registry, "name")
-    top = int(max_id(registry).first()["max_id"])
+    stats = registry.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("max_id"),
+                         F.count(F.when(F.col("name").isNull(), 1)).alias("null_names")).first()
+    top = int(stats["max_id"])
+    if stats["null_names"] > 0:
+        return columns.sparkSession.createDataFrame([], "id bigint, name string, dtype string")
+    keys = registry.select(F.col("name").alias("__k")).distinct()
+    fresh = union_columns(columns).join(keys, F.col("name") == F.col("__k"), "left_anti")
     # One row per new source column: a global window over a schema-sized set.
     w = Window.orderBy("name", "dtype")
     return fresh.select((F.lit(top) + F.row_number().over(w)).cast("bigint").alias("id"), "name", "dtype")

@@ -35,6 +35,13 @@ def check_declared(name: str, df: DataFrame) -> None:
             raise ValueError(f"table {name} column {col} is {have[col]}, declared {typ}")
 
 
+# Tables whose columns never change: read with their declared schema, which spares a footer
+# inference job per table. The wide daily sources are always inferred so new measure columns
+# are discovered.
+FIXED_SCHEMA = ("stock", "instrument", "financial_element", "stock_future", "future_contract",
+                "index_future", "market_index", "attribute_registry", "stock_dim", "fact")
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).stock`` reads ``{root}/stock.parquet``."""
 
@@ -47,7 +54,10 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            if name in FIXED_SCHEMA:
+                self._cache[name] = self.spark.read.schema(DECLARED[name]).parquet(table_path(self.root, name))
+            else:
+                self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     def __getitem__(self, name: str) -> DataFrame:
