@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m eavflow <command> --sources DIR --lake DIR [options]``.
+"""Command line: ``spark-submit --py-files eavflow.zip eavflow/__main__.py <command> --sources DIR --lake DIR``.
 
 Commands
   run       one migration run; with --start/--end it reloads that period first
