@@ -16,8 +16,13 @@ def filter_period(df: DataFrame, period: Period, date_col: str = "trade_date") -
 
 
 def stock_ids(stock: DataFrame) -> DataFrame:
-    """Distinct non-NULL stock ids, broadcast when their count is under the broadcast bound."""
-    return maybe_broadcast(stock.select(F.col("id").alias("__stock_id")).where("__stock_id IS NOT NULL").distinct())
+    """Non-NULL stock ids, broadcast when their count is under the broadcast bound.
+
+    No DISTINCT: a semi join never multiplies rows, and without an aggregate between the join
+    and its shuffle, adaptive execution can split a hot stock's partition when the ids are too
+    many to broadcast.
+    """
+    return maybe_broadcast(stock.select(F.col("id").alias("__stock_id")).where("__stock_id IS NOT NULL"))
 
 
 def restrict_to_stocks(df: DataFrame, stock: DataFrame, entity_col: str = "instrument_id") -> DataFrame:
@@ -36,16 +41,43 @@ def loaded_days(fact: DataFrame) -> DataFrame:
     return fact.select("instrument_id", "trade_date").distinct()
 
 
-def exclude_loaded(df: DataFrame, fact: DataFrame, source: WideSource) -> DataFrame:
+# An (entity, day) key holding at least this share of the rows is routed around the shuffle.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, entity_col: str, date_col: str, share: float = HOT_KEY_SHARE) -> list[tuple]:
+    """Keys that may hold at least ``share`` of ``df``'s rows: every such key, plus possibly some
+    that do not (harmless). Found in one pass with the frequent-items sketch, a partial aggregate
+    whose merged state holds at most 1/``share`` items; no rows are shuffled."""
+    k = F.struct(F.col(entity_col).alias("e"), F.col(date_col).alias("d")).alias("k")
+    items = df.select(k).stat.freqItems(["k"], share).first()[0] or []
+    return [(r["e"], r["d"]) for r in items if r["e"] is not None and r["d"] is not None]
+
+
+def exclude_loaded(df: DataFrame, fact: DataFrame, source: WideSource, split_hot: bool = True) -> DataFrame:
     """Rows whose (entity, date) has no fact yet, under any attribute.
 
-    Both sides are large, so this shuffles both on the composite key. The key spreads even the
-    hot stock over its trade dates, so no task receives a third of the rows.
+    Both sides are large, so this shuffles both on the composite key, which spreads the hot
+    stock over its trade dates; the loaded days are collapsed map-side first. A single day that
+    still holds a large share of the rows (one stock re-sent all day) would land on one task, so
+    such keys are found first and their rows are checked against a broadcast of just those
+    keys' loaded status, while all other rows take the shuffle join. The split only routes rows;
+    the result is the same either way.
     """
     ent, day = source.keys
     keys = loaded_days(fact).withColumnRenamed("instrument_id", "__e").withColumnRenamed("trade_date", "__d")
     cond = (F.col(ent) == F.col("__e")) & (F.col(day) == F.col("__d"))
-    return df.join(keys, cond, "left_anti")
+    hot = hot_keys(df, ent, day) if split_hot else []
+    if not hot:
+        return df.join(keys, cond, "left_anti")
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, f"__he {types[ent]}, __hd {types[day]}"))
+    is_hot = (F.col(ent) == F.col("__he")) & (F.col(day) == F.col("__hd"))
+    hot_loaded = F.broadcast(keys.join(hot_df, (F.col("__e") == F.col("__he")) & (F.col("__d") == F.col("__hd")),
+                                       "left_semi"))
+    cold = df.join(hot_df, is_hot, "left_anti").join(keys, cond, "left_anti")
+    warm = df.join(hot_df, is_hot, "left_semi").join(hot_loaded, cond, "left_anti")
+    return cold.unionByName(warm)
 
 
 def pending_candidates(df: DataFrame, source: WideSource) -> DataFrame:

@@ -44,5 +44,6 @@ def test_pending_plan_shuffles_instead(spark, no_broadcast):
     from tests.test_plans import plan
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     p = plan(selection.find_pending_instrument_daily(spark, folder))
-    assert "BroadcastHashJoin" not in p
+    # Only the hot-key set (at most 1/share keys) may still be broadcast; the stock ids shuffle.
     assert "SortMergeJoin" in p
+    assert "SortMergeJoin LeftSemi" in p
