@@ -60,6 +60,8 @@ def test_hot_day_is_routed_apart_and_every_row_stays(skew_session):
     # The hot day is checked against a broadcast of its own loaded status, the rest shuffles.
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     assert "SortMergeJoin" in plan
+    # The stock ids are not broadcast here, so the hot stock's semi-join partition is split.
+    assert "skew=true" in plan
 
 
 def test_split_and_plain_paths_agree(spark):
