@@ -55,7 +55,18 @@ def hot_keys(df: DataFrame, entity_col: str, date_col: str, share: float = HOT_K
 
 
 def exclude_loaded(df: DataFrame, fact: DataFrame, source: WideSource, split_hot: bool = True) -> DataFrame:
-    """Rows whose (entity, date) has no fact yet, under any attribute.
+    """Rows whose (entity, date) has no fact yet, under any attribute."""
+    return join_loaded_days(df, fact, source, "left_anti", split_hot)
+
+
+def on_loaded_days(df: DataFrame, fact: DataFrame, source: WideSource, split_hot: bool = True) -> DataFrame:
+    """Rows whose (entity, date) has at least one fact."""
+    return join_loaded_days(df, fact, source, "left_semi", split_hot)
+
+
+def join_loaded_days(df: DataFrame, fact: DataFrame, source: WideSource, how: str,
+                     split_hot: bool = True) -> DataFrame:
+    """Semi or anti join of rows with the days that have facts.
 
     Both sides are large, so this shuffles both on the composite key, which spreads the hot
     stock over its trade dates; the loaded days are collapsed map-side first. A single day that
@@ -69,14 +80,14 @@ def exclude_loaded(df: DataFrame, fact: DataFrame, source: WideSource, split_hot
     cond = (F.col(ent) == F.col("__e")) & (F.col(day) == F.col("__d"))
     hot = hot_keys(df, ent, day) if split_hot else []
     if not hot:
-        return df.join(keys, cond, "left_anti")
+        return df.join(keys, cond, how)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, f"__he {types[ent]}, __hd {types[day]}"))
     is_hot = (F.col(ent) == F.col("__he")) & (F.col(day) == F.col("__hd"))
     hot_loaded = F.broadcast(keys.join(hot_df, (F.col("__e") == F.col("__he")) & (F.col("__d") == F.col("__hd")),
                                        "left_semi"))
-    cold = df.join(hot_df, is_hot, "left_anti").join(keys, cond, "left_anti")
-    warm = df.join(hot_df, is_hot, "left_semi").join(hot_loaded, cond, "left_anti")
+    cold = df.join(hot_df, is_hot, "left_anti").join(keys, cond, how)
+    warm = df.join(hot_df, is_hot, "left_semi").join(hot_loaded, cond, how)
     return cold.unionByName(warm)
 
 

@@ -21,7 +21,7 @@ from eavflow.operators.quality import quarantine
 from eavflow.operators.registry import MAX_ATTRIBUTES, describe_columns, lookup_dict, new_attributes
 from eavflow.operators.reshape import cell_arrays, explode_cells, to_facts
 from eavflow.operators.selection import (active_instruments, exclude_loaded, extract_period,
-                                         pending_candidates, restrict_to_stocks)
+                                         on_loaded_days, pending_candidates, restrict_to_stocks)
 from eavflow.plans.target import DIMENSION, FACT, REGISTRY, Migration
 from eavflow.sources.lake import month_of
 from eavflow.spec import Period, WideSource
@@ -348,15 +348,14 @@ def backfill_new_attributes(m: Migration) -> int:
                                                      MAX_ATTRIBUTES, "new attributes")}
     lookup = lookup_dict(m.registry)
     stock = m.tables.stock
-    days = base.select(F.col("instrument_id").alias("__e"), F.col("trade_date").alias("__d")).distinct()
     parts = []
     for src, df in m.sources():
         cols = [c for c in src.load_measures(df) if lookup.get(c) in new_ids]
         if not cols:
             continue
-        ent, day = src.keys
-        rows = df.join(days, (F.col(ent) == F.col("__e")) & (F.col(day) == F.col("__d")), "left_semi")
-        parts.append(to_facts(restrict_to_stocks(rows, stock, ent), src, lookup, cols))
+        rows = on_loaded_days(df.where(F.col(src.entity_col).isNotNull() & F.col(src.date_col).isNotNull()),
+                              base, src)
+        parts.append(to_facts(restrict_to_stocks(rows, stock, src.entity_col), src, lookup, cols))
     if not parts:
         return 0
     return m.lake.append(FACT, _union(parts))
