@@ -321,3 +321,15 @@ def facts_for_period(spark: SparkSession, tables_dir: str, start: str = PERIOD_S
 
 FACTS_FOR_PERIOD_SQL = (f"WITH {SYNCED_REGISTRY} SELECT * FROM (SELECT * FROM fact UNION ALL {_PENDING_BOTH}) "
                         "WHERE trade_date BETWEEN DATE '2023-03-01' AND DATE '2023-03-31'")
+
+
+def compact_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table after an incremental load of both sources and a compaction of its month
+    segments: the same rows, in fewer files."""
+    m = fresh_migration(spark, tables_dir, "compact")
+    jobs.run_migration(m)
+    jobs.compact_facts(m)
+    return m.fact
+
+
+COMPACT_FACTS_SQL = f"WITH {SYNCED_REGISTRY} SELECT * FROM fact UNION ALL {_PENDING_BOTH}"
