@@ -1,7 +1,8 @@
 """The migration jobs.
 
 Each job reads the sources lazily, builds one plan per table it changes, and commits each table
-with a single append or replace, so a failure leaves every table at a complete version.
+with a single append, replace or month rewrite, so a failure leaves every table at a complete
+version and re-running the job converges to the state one complete run gives.
 Counts are taken from the writes themselves (observed metrics), not from re-running plans.
 """
 
