@@ -217,3 +217,11 @@ def test_period_reload_run_twice_equals_once(spark, tmp_path):
     jobs.reload_period(twice, period)
     assert sorted(map(tuple, once.fact.collect()), key=str) == sorted(map(tuple, twice.fact.collect()), key=str)
     assert sorted(map(tuple, once.dimension.collect()), key=str) == sorted(map(tuple, twice.dimension.collect()), key=str)
+
+
+def test_measure_of_a_rejected_type_fails_the_load(spark):
+    from eavflow.functions.types import is_loadable
+    df = spark.createDataFrame([(1, D(2020, 1, 1), [1, 2])], "instrument_id bigint, trade_date date, tags array<int>")
+    assert not is_loadable(df.schema["tags"].dataType)
+    with pytest.raises(ValueError, match="cannot hold a fact value"):
+        to_facts(df, WideSource("w"), {"tags": 1})
