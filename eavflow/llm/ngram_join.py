@@ -29,7 +29,7 @@ from eavflow.llm.words import Texts, blocks, mix, shingle_sets
 
 WORDS = 5
 PERCENT = 75
-PART_BYTES = 24 << 20
+PART_BYTES = 12 << 20
 #: An n-gram that makes up more than one in so many occurrences is counted apart from the others.
 FREQUENT = 100_000
 #: Fragments in which the overlap of a pair is counted.

@@ -28,7 +28,7 @@ RECALL = 0.9
 BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY))
 #: Repeated paragraphs in a row are a passage if they have so many words.
 PASSAGE_WORDS = 20
-PART_BYTES = 24 << 20
+PART_BYTES = 12 << 20
 _SEEDS = mix(np.arange(101, 101 + BANDS, dtype=np.uint64))
 
 
