@@ -9,8 +9,8 @@ fragment; the sum of a pair's partial overlaps decides.
    can add to an overlap, so all others are dropped there. What is left returns to its set, which
    goes on only if it shares enough of its n-grams to be similar to anything.
 3. Two similar sets share one of the first few of their n-grams in the global order. Each set is
-   compared with the least altered set of those that hold such an n-gram too. Only sets that this
-   leaves in different components are then compared with each other. A large group of copies thus
+   compared with one leader of those that hold such an n-gram too. Only sets that this leaves in
+   different components, and whose overlaps with the leader allow it, are compared with each other. A large group of copies thus
    takes about as many comparisons as it has members, and no link between components is missed.
 """
 
@@ -143,13 +143,25 @@ def _similar(overlap: Column, n: Column, m: Column, percent: int) -> Column:
     return overlap * 100 >= (n + m - overlap) * percent
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar: partial overlaps by fragment, summed by pair."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame, beside: bool = False) -> DataFrame:
+    """The pairs ``a``, ``b`` with their sizes ``n``, ``m`` and ``overlap``: partial overlaps by fragment, summed by pair.
+    With ``beside``, also the n-grams of ``a`` that ``b`` lacks."""
     side = lambda x, n: fragments.select(F.col("set_id").alias(x), F.col("n").alias(n), "fragment", F.col("grams").alias(f"of_{x}"))
-    return (pairs.join(side("a", "n"), "a").join(side("b", "m"), ["b", "fragment"])
-            .select("a", "b", "n", "m", F.size(F.array_intersect("of_a", "of_b")).alias("overlap"))
-            .groupBy("a", "b", "n", "m").agg(F.sum("overlap").alias("overlap"))
-            .where(_similar(F.col("overlap"), F.col("n"), F.col("m"), percent)).select("a", "b"))
+    return (pairs.join(side("a", "n"), "a").join(side("b", "m"), ["b", "fragment"], "left" if beside else "inner")
+            .select("a", "b", "n", "m", F.size(F.array_intersect("of_a", "of_b")).alias("overlap"),
+                    *([F.array_except("of_a", F.coalesce("of_b", F.array().cast("array<long>"))).alias("beside")] if beside else []))
+            .groupBy("a", "b", "n").agg(F.max("m").alias("m"), F.sum(F.greatest("overlap", F.lit(0))).alias("overlap"),
+                                        *([F.flatten(F.collect_list("beside")).alias("beside")] if beside else [])))
+
+
+def _led(first: DataFrame, possible: Column) -> DataFrame:
+    """``a``, ``b``: each set and the one among the holders of its first n-grams that sets are likeliest to resemble:
+    it has many n-grams that others hold, and few of its own."""
+    rank = F.col("n") - 2 * F.col("shared")
+    leaders = first.groupBy("gram").agg(F.min(F.struct(
+        rank.alias("rank"), F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("shared").alias("most"))).alias("lead"))
+    return (first.join(leaders.select("gram", "lead.*"), "gram").where((F.col("set_id") != F.col("b")) & possible)
+            .groupBy(F.col("set_id").alias("a")).agg(F.min(F.struct("rank", "b"))["b"].alias("b")))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -164,7 +176,6 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     profiles = saved(docs.mapInArrow(
         _profiles(words), "doc_id long, n_shingles long, set_id long, grams array<long>, counts array<long>"), "profiles")
     parts = parts_for(docs, "text", PART_BYTES)
-    fragment = F.col("x.fragment")
     sets = saved(
         docs.select("text").mapInArrow(_fragments(words, parts, _frequent(profiles)),
                                        "part int, heads binary, lengths binary, grams binary")
@@ -172,32 +183,49 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .groupBy("set_id", "n").agg(F.collect_list(F.struct("fragment", "sets", "grams")).alias("of"),
                                     F.sum(F.size("grams")).alias("shared"))
         .where(F.col("shared") * 100 >= F.col("n") * percent), "shared")
-    fragments = saved(
-        sets.select("set_id", "n", F.explode("of").alias("x"))
-        .groupBy("set_id", "n", fragment.alias("fragment")).agg(F.flatten(F.collect_list("x.grams")).alias("grams")), "fragments")
+    # A set's n-grams in each of the FRAGMENTS, however many parts they were counted in.
+    cut = F.transform(F.sequence(F.lit(0), F.lit(FRAGMENTS)), lambda k: F.struct(k.alias("fragment"), F.flatten(
+        F.transform(F.filter("of", lambda x: x["fragment"] == k), lambda x: x["grams"])).alias("grams")))
+    fragments = saved(sets.select("set_id", "n", F.explode(F.filter(cut, lambda x: F.size(x["grams"]) > 0)).alias("x"))
+                      .select("set_id", "n", "x.fragment", "x.grams"), "fragments")
     ordered = F.array_sort(F.flatten(F.transform("of", lambda x: F.arrays_zip(x["sets"], x["grams"]))))
     least = F.ceil(F.col("n") * percent / 100).cast("int")
     first = saved(sets.select("set_id", "n", "shared", F.explode(F.slice(ordered, 1, F.col("shared").cast("int") - least + 1)).alias("x"))
                   .select("set_id", "n", "shared", F.col("x.grams").alias("gram")), "first")
 
-    # The set of each n-gram's holders that has the fewest n-grams of its own.
-    leaders = first.groupBy("gram").agg(F.min(F.struct(
-        (F.col("n") - F.col("shared")).alias("own"), "set_id", F.col("n").alias("m"), F.col("shared").alias("most"))).alias("lead"))
     possible = _similar(F.least("shared", "most"), F.col("n"), F.col("m"), percent)
-    pairs = (first.join(leaders.select("gram", F.col("lead.set_id").alias("b"), "lead.m", "lead.most"), "gram")
-             .where((F.col("set_id") != F.col("b")) & possible).select(F.col("set_id").alias("a"), "b").distinct())
-    links = saved(_linked(pairs, fragments, percent), "links")
+    compared = saved(_overlaps(_led(first, possible), fragments, beside=True), "compared")
+    links = compared.where(_similar(F.col("overlap"), F.col("n"), F.col("m"), percent)).select("a", "b")
 
     found = components(links)
-    placed = saved(first.join(found, first.set_id == found.node, "left")
-                   .select(*first.columns, F.coalesce("component", "set_id").alias("component")), "placed")
+    placed = saved(first.join(found, F.col("set_id") == F.col("node"), "left")
+                   .join(compared.select("a", F.col("b").alias("lead"), "overlap"), F.col("set_id") == F.col("a"), "left")
+                   .select(*first.columns, F.coalesce("component", "set_id").alias("component"),
+                           F.coalesce("lead", "set_id").alias("lead"), F.coalesce("overlap", "shared").alias("of_lead")), "placed")
     mixed = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.mode("component").alias("main")).where("low < high").select("gram", "main"))
     apart = placed.join(mixed, "gram").where("component != main").select(
-        "gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("shared").alias("most"), F.col("component").alias("other"))
-    rest = (placed.join(apart, "gram").where((F.col("component") != F.col("other")) & possible)
-            .select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct())
-    found = components(links.union(_linked(rest, fragments, percent)))
+        "gram", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("shared").alias("most"), F.col("component").alias("other"),
+        F.col("lead").alias("same_lead"), F.col("of_lead").alias("of_same"))
+    # What two sets share of their leader is at most what the one with less of it has. If that is too little,
+    # they are similar only if they share an n-gram that the leader lacks, and such n-grams are rare.
+    of_both = F.least("of_lead", "of_same")
+    within = F.when(F.col("lead") == F.col("same_lead"), of_both).otherwise(F.least("shared", "most"))
+    differ = F.col("component") != F.col("other")
+    pair = F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")
+    rest = placed.join(apart, "gram").where(differ & _similar(within, F.col("n"), F.col("m"), percent)).select(*pair)
+    added = saved(compared.select("a", "b", "n", F.col("overlap").alias("of_lead"), F.explode("beside").alias("gram"), F.size("beside").alias("more"))
+                  .join(found.withColumnRenamed("component", "group"), F.col("a") == F.col("node"), "left")
+                  .select(F.col("a").alias("set_id"), F.col("b").alias("lead"), "n", "of_lead", "more", "gram",
+                          F.coalesce("group", "a").alias("component")), "added")
+    others = (added.join(found.select("node", F.col("component").alias("main")), F.col("lead") == F.col("node"), "left")
+              .where(F.col("component") != F.coalesce("main", "lead"))
+              .select("gram", "lead", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("of_lead").alias("of_same"),
+                      F.col("more").alias("more_same"), F.col("component").alias("other")))
+    rest = rest.union(added.join(others, ["gram", "lead"]).where(differ & _similar(
+        of_both + F.least("more", "more_same"), F.col("n"), F.col("m"), percent)).select(*pair)).distinct()
+    late = _overlaps(rest, fragments).where(_similar(F.col("overlap"), F.col("n"), F.col("m"), percent)).select("a", "b")
+    found = components(links.union(late))
 
     grouped = saved(profiles.join(found, profiles.set_id == found.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class")), "classes")
