@@ -9,14 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eavflow.functions.sizing import collect_bounded
 from eavflow.functions.types import dtype_family
 from eavflow.spec import WideSource
 
-# Upper bound on registry rows brought to the driver for the literal lookup.
-MAX_ATTRIBUTES = 100_000
-
-
 def describe_columns(spark: SparkSession, sources: list[tuple[WideSource, DataFrame]]) -> DataFrame:
     """One catalog row (source, name, dtype) per measure column of each source, prices included.
 
@@ -78,9 +73,10 @@ def attribute_lookup(registry: DataFrame) -> DataFrame:
                     .groupBy("name").agg(F.max("id").cast("bigint").alias("attribute_id")))
 
 
-def lookup_dict(registry: DataFrame) -> dict[str, int]:
-    """The lookup as a driver-side dict, refused beyond ``MAX_ATTRIBUTES`` names."""
-    rows = collect_bounded(attribute_lookup(registry), MAX_ATTRIBUTES, "attribute registry")
+def lookup_dict(registry: DataFrame, *sources: DataFrame) -> dict[str, int]:
+    """The ids of the columns of ``sources``: as small as their schemas, however large the registry is."""
+    names = sorted({c for df in sources for c in df.columns})
+    rows = attribute_lookup(registry.where(F.col("name").isin(names))).collect()
     return {r["name"]: int(r["attribute_id"]) for r in rows if r["attribute_id"] is not None}
 
 

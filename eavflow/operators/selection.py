@@ -36,59 +36,25 @@ def restrict_to_stocks(df: DataFrame, stock: DataFrame, entity_col: str = "instr
     return df.join(ids, F.col(entity_col) == F.col("__stock_id"), "left_semi")
 
 
-def loaded_days(fact: DataFrame) -> DataFrame:
-    """Distinct (instrument_id, trade_date) with any fact; aggregated map-side before the shuffle."""
-    return fact.select("instrument_id", "trade_date").distinct()
-
-
-# An (entity, day) key holding at least this share of the rows is routed around the shuffle.
-HOT_KEY_SHARE = 0.01
-
-
-def hot_keys(df: DataFrame, entity_col: str, date_col: str, share: float = HOT_KEY_SHARE) -> list[tuple]:
-    """Keys that may hold at least ``share`` of ``df``'s rows: every such key, plus possibly some
-    that do not (harmless). Found in one pass with the frequent-items sketch, a partial aggregate
-    whose merged state holds at most 1/``share`` items; no rows are shuffled."""
-    k = F.struct(F.col(entity_col).alias("e"), F.col(date_col).alias("d")).alias("k")
-    items = df.select(k).stat.freqItems(["k"], share).first()[0] or []
-    return [(r["e"], r["d"]) for r in items if r["e"] is not None and r["d"] is not None]
-
-
-def exclude_loaded(df: DataFrame, fact: DataFrame, source: WideSource, split_hot: bool = True) -> DataFrame:
+def exclude_loaded(df: DataFrame, fact: DataFrame, source: WideSource) -> DataFrame:
     """Rows whose (entity, date) has no fact yet, under any attribute."""
-    return join_loaded_days(df, fact, source, "left_anti", split_hot)
+    return join_loaded_days(df, fact, source, "left_anti")
 
 
-def on_loaded_days(df: DataFrame, fact: DataFrame, source: WideSource, split_hot: bool = True) -> DataFrame:
+def on_loaded_days(df: DataFrame, fact: DataFrame, source: WideSource) -> DataFrame:
     """Rows whose (entity, date) has at least one fact."""
-    return join_loaded_days(df, fact, source, "left_semi", split_hot)
+    return join_loaded_days(df, fact, source, "left_semi")
 
 
-def join_loaded_days(df: DataFrame, fact: DataFrame, source: WideSource, how: str,
-                     split_hot: bool = True) -> DataFrame:
-    """Semi or anti join of rows with the days that have facts.
+def join_loaded_days(df: DataFrame, fact: DataFrame, source: WideSource, how: str) -> DataFrame:
+    """Semi or anti join of rows with the days that have facts; each side is read once.
 
-    Both sides are large, so this shuffles both on the composite key, which spreads the hot
-    stock over its trade dates; the loaded days are collapsed map-side first. A single day that
-    still holds a large share of the rows (one stock re-sent all day) would land on one task, so
-    such keys are found first and their rows are checked against a broadcast of just those
-    keys' loaded status, while all other rows take the shuffle join. The split only routes rows;
-    the result is the same either way.
+    The facts' keys join without being made distinct first. Both sides then come straight from
+    their shuffles, so adaptive execution can split a day that holds a large share of the rows.
     """
     ent, day = source.keys
-    keys = loaded_days(fact).withColumnRenamed("instrument_id", "__e").withColumnRenamed("trade_date", "__d")
-    cond = (F.col(ent) == F.col("__e")) & (F.col(day) == F.col("__d"))
-    hot = hot_keys(df, ent, day) if split_hot else []
-    if not hot:
-        return df.join(keys, cond, how)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    hot_df = F.broadcast(df.sparkSession.createDataFrame(hot, f"__he {types[ent]}, __hd {types[day]}"))
-    is_hot = (F.col(ent) == F.col("__he")) & (F.col(day) == F.col("__hd"))
-    hot_loaded = F.broadcast(keys.join(hot_df, (F.col("__e") == F.col("__he")) & (F.col("__d") == F.col("__hd")),
-                                       "left_semi"))
-    cold = df.join(hot_df, is_hot, "left_anti").join(keys, cond, how)
-    warm = df.join(hot_df, is_hot, "left_semi").join(hot_loaded, cond, how)
-    return cold.unionByName(warm)
+    keys = fact.select(F.col("instrument_id").alias("__e"), F.col("trade_date").alias("__d"))
+    return df.join(keys, (F.col(ent) == F.col("__e")) & (F.col(day) == F.col("__d")), how)
 
 
 def pending_candidates(df: DataFrame, source: WideSource) -> DataFrame:

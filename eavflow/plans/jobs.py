@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eavflow.functions.sizing import collect_bounded, fits_broadcast
+from eavflow.functions.sizing import fits_broadcast
 from eavflow.operators.dimension import DIMENSION_COLUMNS, denormalize_stocks, new_stock_rows
 from eavflow.operators.quality import quarantine
-from eavflow.operators.registry import MAX_ATTRIBUTES, describe_columns, lookup_dict, new_attributes
+from eavflow.operators.registry import describe_columns, lookup_dict, new_attributes
 from eavflow.operators.reshape import cell_arrays, explode_cells, to_facts
 from eavflow.operators.selection import (active_instruments, exclude_loaded, extract_period,
                                          on_loaded_days, pending_candidates, restrict_to_stocks)
@@ -134,18 +134,16 @@ def _write_json(path: str, payload: dict) -> None:
 
 
 def begin_load(m: Migration, sources: list[str]) -> str:
-    """Record durably that an incremental load starts, with the fact version it is judged
-    against. A stopped load is finished by ``resume_loads`` from this record."""
+    """Record durably that an incremental load starts. A stopped load is finished by
+    ``resume_loads`` from this record."""
     load_id = f"load-{uuid.uuid4().hex[:16]}"
-    base = m.lake.state(FACT).version
-    _write_json(f"{_journal_dir(m)}/{load_id}.json", {"load_id": load_id, "sources": sources,
-                                                     "base_version": base})
+    _write_json(f"{_journal_dir(m)}/{load_id}.json", {"load_id": load_id, "sources": sources})
     return load_id
 
 
 def run_load(m: Migration, load_id: str) -> LoadResult:
     """Run (or finish) a recorded load: sync the registry, then append the facts of every row
-    pending against the recorded fact version, in one tagged write. Re-running a load that
+    pending against the facts as they stand, in one tagged write. Re-running a load that
     already committed appends nothing; one whose write finished but was not committed is
     committed without being recomputed."""
     with open(f"{_journal_dir(m)}/{load_id}.json") as fh:
@@ -154,17 +152,18 @@ def run_load(m: Migration, load_id: str) -> LoadResult:
     if m.lake.tagged(FACT, load_id):
         facts = 0
     else:
-        lookup = lookup_dict(m.registry)
-        base = m.lake.read_state(m.lake.state_at(FACT, rec["base_version"]))
+        lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
         sources = [m.source(n) for n in rec["sources"]]
-        facts = m.lake.append(FACT, pending_facts(m, base, sources, lookup), tag=load_id)
+        facts = m.lake.append(FACT, pending_facts(m, m.fact, sources, lookup), tag=load_id)
     _write_json(f"{_journal_dir(m)}/{load_id}.done", {"facts": facts})
     return LoadResult(load_id, added, facts)
 
 
 def load_incremental(m: Migration, sources: list[str]) -> LoadResult:
     """Sync the registry, then append facts for every pending row of the named sources, judged
-    against one snapshot of the facts and written once. A second run appends nothing."""
+    against one snapshot of the facts and written once. A second run appends nothing. Loads that
+    stopped are finished first, so none of them can add the same days later."""
+    resume_loads(m)
     return run_load(m, begin_load(m, sources))
 
 
@@ -279,7 +278,7 @@ def reload_period(m: Migration, period: Period, scope: str = "period") -> dict[s
     dim_before = m.dimension.count()
     kept_dim = m.dimension.join(active.ids, F.col("id") == F.col("__active"), "left_anti")
     dim_kept = m.lake.replace(DIMENSION, kept_dim.select(*DIMENSION_COLUMNS))
-    lookup = lookup_dict(m.registry)
+    lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
     purged, reloaded = purge_and_reload(m, period, scope, active, reloaded_facts(m, period, lookup))
     migrated = migrate_dimension(m)
     return {"attribute_registry": added, "stock_dim_purged": dim_before - dim_kept,
@@ -330,7 +329,7 @@ def upsert_facts(m: Migration) -> int:
     src, df = m.source("instrument_daily")
     rows = df.where(F.col(src.entity_col).isNotNull() & F.col(src.date_col).isNotNull())
     new = to_facts(restrict_to_stocks(rows, m.tables.stock, src.entity_col), src,
-                   lookup_dict(m.registry)).distinct()
+                   lookup_dict(m.registry, *(df for _, df in m.sources()))).distinct()
     keys = new.select(F.col("instrument_id").alias("__i"), F.col("attribute_id").alias("__a"),
                       F.col("trade_date").alias("__d")).distinct()
     cond = ((F.col("instrument_id") == F.col("__i")) & (F.col("attribute_id") == F.col("__a"))
@@ -345,9 +344,8 @@ def backfill_new_attributes(m: Migration) -> int:
     base = m.fact
     before = m.lake.state(REGISTRY)
     sync_attributes(m)
-    new_ids = {int(r["id"]) for r in collect_bounded(m.lake.read_since(REGISTRY, before).select("id"),
-                                                     MAX_ATTRIBUTES, "new attributes")}
-    lookup = lookup_dict(m.registry)
+    new_ids = {int(r["id"]) for r in m.lake.read_since(REGISTRY, before).select("id").collect()}
+    lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
     stock = m.tables.stock
     parts = []
     for src, df in m.sources():
@@ -368,11 +366,11 @@ QUARANTINE = "quarantine"
 
 
 def quarantine_rows(m: Migration) -> int:
-    """Append every source row a load cannot use, with its first failing reason, to the
-    quarantine table. Loads skip exactly these rows already: the pending test requires a stock
+    """Fill the quarantine table with every source row a load cannot use and its first failing
+    reason; a second run replaces what the first one wrote. Loads skip exactly these rows already: the pending test requires a stock
     id, a date and a load measure, which is what the reasons report the lack of."""
     t = m.tables
     rows = _union([quarantine(df, src, t.stock, t.instrument) for src, df in m.sources()])
     if not m.lake.exists(QUARANTINE):
         m.lake.create(QUARANTINE, "source string, instrument_id bigint, trade_date date, reason string")
-    return m.lake.append(QUARANTINE, rows)
+    return m.lake.replace(QUARANTINE, rows)

@@ -93,7 +93,8 @@ def validate_source_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for src, df in _sources(t):
         src.check_keys(df)
-        src.load_measures(df)
+        if not any(is_loadable(df.schema[c].dataType) for c in src.load_measures(df)):
+            raise ValueError(f"source {src.name} has no measure column of a type that facts can hold")
         for f in df.schema.fields:
             if f.name in src.keys:
                 verdict = "key"

@@ -55,7 +55,7 @@ WHERE NOT COALESCE(CASE r.dtype
 
 
 def _cells_and_lookup(spark: SparkSession, t: Tables):
-    lookup = reg.lookup_dict(_synced_registry(spark, t))
+    lookup = reg.lookup_dict(_synced_registry(spark, t), t.instrument_daily)
     return q.source_cells(t.instrument_daily, INSTRUMENT_DAILY, t.stock, lookup), lookup
 
 
@@ -107,7 +107,7 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.instrument_id = f.instrument_id AND s.
 def hidden_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """instrument_daily rows on loaded days with a cell no fact holds."""
     t = Tables(spark, tables_dir)
-    lookup = reg.lookup_dict(_synced_registry(spark, t))
+    lookup = reg.lookup_dict(_synced_registry(spark, t), t.instrument_daily)
     return q.hidden_rows(t.instrument_daily, INSTRUMENT_DAILY, t.stock, t.fact, lookup)
 
 

@@ -25,7 +25,7 @@ UNPIVOT_MEASURES_SQL = (f"SELECT * FROM ({cells('instrument_daily', INSTRUMENT_D
 
 def _to_facts(spark: SparkSession, tables_dir: str, source) -> DataFrame:
     t = Tables(spark, tables_dir)
-    lookup = reg.lookup_dict(_synced_registry(spark, t))
+    lookup = reg.lookup_dict(_synced_registry(spark, t), t[source.name])
     df = t[source.name]
     rows = df.where(F.col(source.entity_col).isNotNull() & F.col(source.date_col).isNotNull())
     return to_facts(rows, source, lookup)

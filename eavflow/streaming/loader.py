@@ -55,7 +55,7 @@ def stream_base(m: Migration, name: str) -> str:
 
 def _batch_loader(m: Migration, source: WideSource, name: str, base_table: str):
     def load(batch: DataFrame, batch_id: int) -> None:
-        lookup = lookup_dict(m.registry)
+        lookup = lookup_dict(m.registry, batch)
         base = m.lake.read(base_table)
         facts = to_facts(find_pending(batch, m.tables.stock, base, source), source, lookup)
         m.lake.append(FACT, facts, tag=f"{name}-{batch_id}")
@@ -105,7 +105,7 @@ def start_evolving_stream(m: Migration, source: WideSource, input_dir: str, name
         registry = m.registry
         m.lake.append(REGISTRY, new_attributes(registry, describe_columns(spark, [(source, batch)])),
                       tag=f"{tag}-registry")
-        lookup = lookup_dict(m.registry)
+        lookup = lookup_dict(m.registry, batch)
         facts = to_facts(find_pending(batch, m.tables.stock, m.lake.read(base_table), source), source, lookup)
         m.lake.append(FACT, facts, tag=tag)
 

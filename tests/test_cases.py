@@ -53,7 +53,7 @@ def test_name_with_two_types_gets_two_rows_and_facts_use_the_higher_id(spark):
                                  "source string, name string, dtype string")
     new = reg.new_attributes(registry, cols)
     assert rows(new) == [(6, "vwap", "decimal"), (7, "vwap", "double")]
-    assert reg.lookup_dict(registry.unionByName(new))["vwap"] == 7
+    assert reg.lookup_dict(registry.unionByName(new), spark.createDataFrame([], "vwap double"))["vwap"] == 7
 
 
 def test_null_registry_name_makes_nothing_new(spark):

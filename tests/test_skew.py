@@ -1,8 +1,9 @@
-"""A day of one stock holding a third of all rows is routed around the shuffle; results stay whole."""
+"""A day of one stock holding a third of all rows is split between tasks; results stay whole."""
 
 import contextlib
 import datetime as dt
 import io
+import re
 from decimal import Decimal
 
 import pytest
@@ -36,7 +37,7 @@ def skew_session(spark, monkeypatch):
             spark.conf.set(k, v)
 
 
-def test_hot_day_is_routed_apart_and_every_row_stays(skew_session):
+def test_hot_day_is_split_and_every_row_stays(skew_session):
     spark = skew_session
     hot_day = dt.date(2023, 3, 1)
     # Made-up rows for the test: stock 1 is re-sent 3,000 times on one day; 6,000 other rows
@@ -57,14 +58,12 @@ def test_hot_day_is_routed_apart_and_every_row_stays(skew_session):
         df.explain()
     plan = buf.getvalue()
     assert "isFinalPlan=true" in plan
-    # The hot day is checked against a broadcast of its own loaded status, the rest shuffles.
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-    assert "SortMergeJoin" in plan
-    # The stock ids are not broadcast here, so the hot stock's semi-join partition is split.
-    assert "skew=true" in plan
+    final = plan[:plan.index("Initial Plan")]
+    assert re.search(r"SortMergeJoin\(skew=true\)[^\n]*LeftAnti", final)
+    assert final.count("instrument_daily.parquet") == 1 and final.count("fact.parquet") == 1
 
 
-def test_split_and_plain_paths_agree(spark):
+def test_loaded_days_are_excluded_whole(spark):
     from eavflow.operators.selection import exclude_loaded
     from eavflow.spec import INSTRUMENT_DAILY
     day = dt.date(2023, 3, 1)
@@ -74,7 +73,5 @@ def test_split_and_plain_paths_agree(spark):
     df = spark.createDataFrame(rows, "instrument_id bigint, trade_date date, x int")
     fact = spark.createDataFrame([(1, 1, day, "v"), (3, 1, day, "v"), (3, 1, day + dt.timedelta(days=2), "v")],
                                  "instrument_id bigint, attribute_id bigint, trade_date date, value string")
-    split = exclude_loaded(df, fact, INSTRUMENT_DAILY, split_hot=True)
-    plain = exclude_loaded(df, fact, INSTRUMENT_DAILY, split_hot=False)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
-    assert split.count() == 500 + 298
+    left = exclude_loaded(df, fact, INSTRUMENT_DAILY).collect()
+    assert len(left) == 500 + 298 and not any(r[0] == 1 for r in left)
