@@ -9,7 +9,6 @@ Counts are taken from the writes themselves (observed metrics), not from re-runn
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -123,21 +122,11 @@ def _journal_dir(m: Migration) -> str:
     return f"{m.lake.root}/_loads"
 
 
-def _write_json(path: str, payload: dict) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
-    with open(tmp, "w") as fh:
-        json.dump(payload, fh)
-        fh.flush()
-        os.fsync(fh.fileno())
-    os.replace(tmp, path)
-
-
 def begin_load(m: Migration, sources: list[str]) -> str:
     """Record durably that an incremental load starts. A stopped load is finished by
     ``resume_loads`` from this record."""
     load_id = f"load-{uuid.uuid4().hex[:16]}"
-    _write_json(f"{_journal_dir(m)}/{load_id}.json", {"load_id": load_id, "sources": sources})
+    m.lake.files.create(f"{_journal_dir(m)}/{load_id}.json", json.dumps({"load_id": load_id, "sources": sources}))
     return load_id
 
 
@@ -146,8 +135,7 @@ def run_load(m: Migration, load_id: str) -> LoadResult:
     pending against the facts as they stand, in one tagged write. Re-running a load that
     already committed appends nothing; one whose write finished but was not committed is
     committed without being recomputed."""
-    with open(f"{_journal_dir(m)}/{load_id}.json") as fh:
-        rec = json.load(fh)
+    rec = json.loads(m.lake.files.read(f"{_journal_dir(m)}/{load_id}.json"))
     added = sync_attributes(m)
     if m.lake.tagged(FACT, load_id):
         facts = 0
@@ -155,7 +143,7 @@ def run_load(m: Migration, load_id: str) -> LoadResult:
         lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
         sources = [m.source(n) for n in rec["sources"]]
         facts = m.lake.append(FACT, pending_facts(m, m.fact, sources, lookup), tag=load_id)
-    _write_json(f"{_journal_dir(m)}/{load_id}.done", {"facts": facts})
+    m.lake.files.create(f"{_journal_dir(m)}/{load_id}.done", json.dumps({"facts": facts}))
     return LoadResult(load_id, added, facts)
 
 
@@ -168,11 +156,8 @@ def load_incremental(m: Migration, sources: list[str]) -> LoadResult:
 
 
 def unfinished_loads(m: Migration) -> list[str]:
-    d = _journal_dir(m)
-    if not os.path.isdir(d):
-        return []
-    started = sorted(f[:-5] for f in os.listdir(d) if f.endswith(".json"))
-    return [x for x in started if not os.path.exists(f"{d}/{x}.done")]
+    names = set(m.lake.files.names(_journal_dir(m)))
+    return sorted(x[:-5] for x in names if x.endswith(".json") and f"{x[:-5]}.done" not in names)
 
 
 def resume_loads(m: Migration) -> list[LoadResult]:
@@ -268,21 +253,21 @@ def purge_facts(m: Migration, period: Period, scope: str = "period") -> int:
 
 
 def reload_period(m: Migration, period: Period, scope: str = "period") -> dict[str, int]:
-    """Purge and reload one period. In order: sync the registry; drop the dimension rows of the
-    active stocks; replace the facts with the survivors plus the reloaded facts in one write;
-    migrate the dimension. ``scope='history'`` purges every date of the active stocks, as the
+    """Purge and reload one period. In order: sync the registry; replace the facts with the
+    survivors plus the reloaded facts in one write; replace the dimension with the rows of stocks that
+    are not active plus the migrated ones, in one write too, so readers never miss the active stocks. ``scope='history'`` purges every date of the active stocks, as the
     original system did; the default keeps their dates outside the period, and then only the
     months of the period are read and rewritten."""
     added = sync_attributes(m)
     active = active_set(m, period)
-    dim_before = m.dimension.count()
-    kept_dim = m.dimension.join(active.ids, F.col("id") == F.col("__active"), "left_anti")
-    dim_kept = m.lake.replace(DIMENSION, kept_dim.select(*DIMENSION_COLUMNS))
     lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
     purged, reloaded = purge_and_reload(m, period, scope, active, reloaded_facts(m, period, lookup))
-    migrated = migrate_dimension(m)
-    return {"attribute_registry": added, "stock_dim_purged": dim_before - dim_kept,
-            "stock_dim": migrated, "fact_purged": purged, "fact": reloaded}
+    dimension = m.dimension
+    others = dimension.join(active.ids, F.col("id") == F.col("__active"), "left_anti").select(*DIMENSION_COLUMNS)
+    kept = others.count()
+    written = m.lake.replace(DIMENSION, others.unionByName(new_stock_rows(flattened_stocks(m), others).select(*DIMENSION_COLUMNS)))
+    return {"attribute_registry": added, "stock_dim_purged": dimension.count() - kept,
+            "stock_dim": written - kept, "fact_purged": purged, "fact": reloaded}
 
 
 def reload_range(m: Migration, rng: Period, scope: str = "period") -> list[dict[str, int]]:

@@ -1,8 +1,8 @@
 """Streaming incremental loads.
 
 A stream is judged against the facts present when it started: at the first start the distinct
-loaded days of that fact version are written once as a key table, and every micro-batch is
-anti-joined with it. Rows of one stock-day that arrive in different batches therefore all
+loaded days of that fact version are written once as a key table, laid out by month, and every
+micro-batch is anti-joined with the days of its own months. Rows of one stock-day that arrive in different batches therefore all
 load, as a single batch load of the whole table would. Each micro-batch is appended to the fact
 table under a tag made of the stream name and batch id; Spark replays an unfinished batch with
 the same id and files after a restart, and the tagged append writes it at most once, so every
@@ -13,9 +13,9 @@ the lake, both under the shared work folder.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eavflow.operators.registry import describe_columns, lookup_dict, new_attributes
@@ -23,6 +23,7 @@ from eavflow.operators.reshape import to_facts
 from eavflow.operators.selection import find_pending
 from eavflow.plans.jobs import sync_attributes
 from eavflow.plans.target import FACT, REGISTRY, Migration
+from eavflow.sources.lake import month_of
 from eavflow.spec import WideSource
 
 
@@ -35,28 +36,27 @@ def stream_base(m: Migration, name: str) -> str:
     table = f"loaded_days__{name}"
     if not m.lake.exists(table):
         meta = f"{_stream_dir(m, name)}/base.json"
-        os.makedirs(os.path.dirname(meta), exist_ok=True)
-        if os.path.exists(meta):
-            with open(meta) as fh:
-                version = json.load(fh)["fact_version"]
-        else:
-            version = m.lake.state(FACT).version
-            with open(meta, "w") as fh:
-                json.dump({"fact_version": version}, fh)
-        m.lake.create(table, "instrument_id bigint, trade_date date")
+        m.lake.files.create(meta, json.dumps({"fact_version": m.lake.state(FACT).version}))
+        m.lake.create(table, "instrument_id bigint, trade_date date", month_col="trade_date")
     if not m.lake.tagged(table, "base"):
-        with open(f"{_stream_dir(m, name)}/base.json") as fh:
-            version = json.load(fh)["fact_version"]
+        version = json.loads(m.lake.files.read(f"{_stream_dir(m, name)}/base.json"))["fact_version"]
         days = (m.lake.read_state(m.lake.state_at(FACT, version))
                 .select("instrument_id", "trade_date").distinct())
         m.lake.append(table, days, tag="base")
     return table
 
 
+def loaded_days(m: Migration, table: str, batch: DataFrame, source: WideSource) -> DataFrame:
+    """The days of ``table`` in the months that ``batch`` has rows of; only their segments are read."""
+    month = F.trunc(F.col(source.date_col).cast("date"), "month")
+    months = batch.select(month.alias("month")).where("month is not null").distinct().collect()
+    return m.lake.read(table, {month_of(r["month"]) for r in months})
+
+
 def _batch_loader(m: Migration, source: WideSource, name: str, base_table: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         lookup = lookup_dict(m.registry, batch)
-        base = m.lake.read(base_table)
+        base = loaded_days(m, base_table, batch, source)
         facts = to_facts(find_pending(batch, m.tables.stock, base, source), source, lookup)
         m.lake.append(FACT, facts, tag=f"{name}-{batch_id}")
     return load
@@ -106,7 +106,7 @@ def start_evolving_stream(m: Migration, source: WideSource, input_dir: str, name
         m.lake.append(REGISTRY, new_attributes(registry, describe_columns(spark, [(source, batch)])),
                       tag=f"{tag}-registry")
         lookup = lookup_dict(m.registry, batch)
-        facts = to_facts(find_pending(batch, m.tables.stock, m.lake.read(base_table), source), source, lookup)
+        facts = to_facts(find_pending(batch, m.tables.stock, loaded_days(m, base_table, batch, source), source), source, lookup)
         m.lake.append(FACT, facts, tag=tag)
 
     listing = "path string, modificationTime timestamp, length bigint, content binary"

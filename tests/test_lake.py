@@ -83,7 +83,8 @@ def test_concurrent_commit_retries(spark, lake):
     assert lake._publish("fact", st)
     assert lake.append("fact", facts(spark, [(2, 1, d, "b")])) == 1
     assert lake.read("fact").count() == 2
-    assert len(os.listdir(lake._manifest_dir("fact"))) == 4
+    assert len([f for f in os.listdir(lake._manifest_dir("fact")) if not f.endswith(".crc")]) == 4
+    assert not lake._publish("fact", lake.state("fact"))
 
 
 def test_compaction_keeps_rows_and_merges_segments(spark, tmp_path):

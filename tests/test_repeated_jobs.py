@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from eavflow.functions.checks import parses_as
 from eavflow.operators.registry import lookup_dict
 from eavflow.plans import jobs
-from eavflow.plans.target import FACT, open_migration
+from eavflow.plans.target import DIMENSION, FACT, open_migration
 from eavflow.session import new_folder
+from eavflow.streaming.loader import loaded_days, start_stream
+from eavflow.spec import Period
 from tests.tables import DEC, STOCKS, write_tables
 
 DAY = dt.date(2024, 1, 2)
@@ -82,3 +84,29 @@ def test_lookup_in_a_registry_of_many_names(spark):
 def test_a_line_feed_after_a_number_is_no_number(spark):
     rows = spark.createDataFrame([("12\n", "integer"), ("1.5\n", "decimal"), ("12", "integer")], "value string, dtype string")
     assert [r[0] for r in rows.select(parses_as(F.col("value"), F.col("dtype"))).collect()] == [False, False, True]
+
+
+def test_restarted_stream_loads_each_row_once_and_reads_only_its_months(spark, tmp_path):
+    m, once = migration(spark), migration(spark)
+    jobs.load_incremental(once, ["instrument_daily"])
+    source, rows = m.source("instrument_daily")
+    old = [(1, 1, dt.date(2020, 5, 4), "1"), (1, 1, DAY, "1")]
+    for x in (m, once):
+        x.lake.append(FACT, spark.createDataFrame(old, x.fact.schema))
+    arriving = str(tmp_path / "arriving")
+    for stock in (1, 2):  # the second file arrives while the stream is stopped
+        rows.where(F.col("instrument_id") == stock).coalesce(1).write.mode("append").parquet(arriving)
+        start_stream(m, source, arriving, rows.schema.simpleString()[7:-1].replace(":", " "), "daily").awaitTermination()
+    # Stock 1 was loaded on DAY before the stream started.
+    assert facts(m) == sorted([*old, *[f for f in facts(once) if f not in old and (f[0], f[2]) != (1, DAY)]])
+    days = loaded_days(m, "loaded_days__daily", rows, source)
+    assert [tuple(r) for r in days.collect()] == [(1, DAY)]
+
+
+def test_reload_commits_the_dimension_once(spark):
+    m = migration(spark)
+    jobs.migrate_dimension(m)
+    before, version = sorted(map(str, m.dimension.collect())), m.lake.state(DIMENSION).version
+    result = jobs.reload_period(m, Period("2024-01-01", "2024-01-31"))
+    assert m.lake.state(DIMENSION).version == version + 1 and result["stock_dim"] == result["stock_dim_purged"]
+    assert sorted(map(str, m.dimension.collect())) == before
