@@ -235,7 +235,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
 
 def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id."""
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+
+    Rows that repeat a doc_id count as one document. Of the rows without a doc_id only equal texts go.
+    """
     groups = near_duplicates(docs, words, percent)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    without_id = F.when(F.col("doc_id").isNull(), F.col("text"))
+    return (docs.join(gone, "doc_id", "left_anti").withColumn("_text_without_id", without_id)
+            .dropDuplicates(["doc_id", "_text_without_id"]).drop("_text_without_id"))

@@ -52,6 +52,14 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert sorted(map(tuple, got), key=key) == sorted(((texts[i][0], len(shingles[i]), low[group[i]]) for i in range(len(texts))), key=key)
 
 
+def test_one_of_each_keeps_different_texts_without_an_id(spark):
+    one, two, three = [" ".join(prose(k, 30)) for k in (301, 302, 303)]
+    docs = [(1, one, "a"), (2, one, "b"), (1, one, "a"), (None, two, "a"), (None, three, "a"), (None, three, "b")]
+    kept = ngram_join.one_of_each(table(spark, docs))
+    assert kept.columns == table(spark, docs).columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, one), (0, two), (0, three)])
+
+
 def test_mix_meets_targets(spark, texts):
     rows = mixing.mixed_sizes(table(spark, texts)).collect()
     assert len(rows) == len(texts) and all(0 <= r.taken <= 2 * r.size for r in rows)
