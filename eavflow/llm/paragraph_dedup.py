@@ -102,39 +102,79 @@ def _posted(parts: int):
     return run
 
 
+def _candidates(key: np.ndarray, n: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of sets with equal keys such that any two similar ones share a group: the sorted groups, the set of each
+    entry, and how many shingles of each set other sets of its key hold.
+
+    Sets are similar only if they share one of their first few shingles, in an order that begins with the rarest.
+    """
+    owner = np.repeat(np.arange(len(n)), n)
+    _, gram, holders = np.unique(mix(key[owner]) + shingles, return_inverse=True, return_counts=True)
+    holders = holders[gram]
+    order = np.lexsort((gram, holders, owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    order = order[(place <= n[owner] - np.ceil(SIMILARITY * n[owner])) & (holders[order] > 1)]
+    order = order[np.argsort(gram[order], kind="stable")]
+    return gram[order], owner[order], np.bincount(owner[holders > 1], minlength=len(n))
+
+
+def _links(key: np.ndarray, n: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets with equal keys. They connect all sets that any such pairs connect.
+
+    In each turn one set leads in each group and is compared with those that nothing has reached yet. A set that is
+    reached leads in a later turn, and only when all of those have led does a new one start.
+    """
+    group, row, shared = _candidates(key, n, shingles)
+    at = np.cumsum(n) - n
+    runs = lambda rows: (np.repeat(np.arange(len(rows), dtype=np.uint64), n[rows]) << np.uint64(32)) | shingles[
+        np.repeat(at[rows] - (np.cumsum(n[rows]) - n[rows]), n[rows]) + np.arange(n[rows].sum())]
+    enough = lambda overlap, a, b: overlap >= SIMILARITY * (n[a] + n[b] - overlap)
+    reached_group, reached = group[:0], row[:0]
+    pairs = [(row[:0], row[:0])]
+    while len(group):
+        start = np.flatnonzero(np.diff(group, prepend=-1))
+        size = np.diff(start, append=len(group))
+        place = np.minimum(np.searchsorted(group[start], reached_group), len(start) - 1)
+        alive = group[start][place] == reached_group
+        reached_group, reached, place = reached_group[alive], reached[alive], place[alive]
+        lead, new = row[start], np.ones(len(start), bool)
+        lead[place], new[place] = reached, False
+        waits = reached != lead[place]
+        others = np.ones(len(group), bool)
+        others[start[new]] = False
+        lead, group, row = np.repeat(lead, size)[others], group[others], row[others]
+        similar = enough(np.minimum(shared[row], shared[lead]), row, lead)
+        a, b = row[similar], lead[similar]
+        common = np.intersect1d(runs(a), runs(b), assume_unique=True)
+        similar[similar] = enough(np.bincount((common >> np.uint64(32)).astype(np.int64), minlength=len(a)), a, b)
+        pairs.append((row[similar], lead[similar]))
+        reached_group, reached = np.append(reached_group[waits], group[similar]), np.append(reached[waits], row[similar])
+        group, row = group[~similar], row[~similar]
+    return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs])
+
+
 def _matched(parts: int):
-    """Compares the paragraphs of a part that share a MinHash with the first of them. Those that are not similar
-    enough start anew among themselves, until each has found a match or has been a first one itself."""
+    """The paragraphs of a part that have an equal or, among those with the same MinHash, a similar one. ``like`` is
+    the content of one that is similar."""
     def run(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
         band = table.column("part")[0].as_py() // parts
         heads, n, shingles = read("heads", np.int64).reshape(-1, 2), read("lengths", np.int32).astype(np.int64), read("shingles", np.uint32)
         at = np.cumsum(n) - n
         content = _contents(shingles, at, n)
-        out = [(np.arange(len(n)), content)] if band == BANDS else []
-        left = np.arange(len(n)) if band < BANDS else np.zeros(0, np.int64)
-        key = _minima(shingles, at, band) if len(left) else None
-        left = left[np.lexsort((heads[left, 1], heads[left, 0], key))] if len(left) else left
-        while len(left):
-            start = np.flatnonzero(np.diff(key[left], prepend=~key[left[:1]]) != 0)
-            size = np.diff(start, append=len(left))
-            lead = np.repeat(left[start], size)
-            left, lead = left[np.repeat(size, size) > 1], lead[np.repeat(size, size) > 1]
-            if not len(left):
-                break
-            runs = lambda rows: (np.repeat(np.arange(len(rows), dtype=np.uint64), n[rows]) << np.uint64(32)) | shingles[
-                np.repeat(at[rows] - (np.cumsum(n[rows]) - n[rows]), n[rows]) + np.arange(n[rows].sum())]
-            common = np.intersect1d(runs(left), runs(lead), assume_unique=True)
-            overlap = np.bincount((common >> np.uint64(32)).astype(np.int64), minlength=len(left))
-            similar = overlap >= SIMILARITY * (n[left] + n[lead] - overlap)
-            matched = similar & (left != lead)
-            with_match = np.unique(lead[matched])
-            out += [(left[matched], content[lead[matched]]), (with_match, content[with_match])]
-            left = left[~similar]
-        rows = np.concatenate([x for x, _ in out]) if out else np.zeros(0, np.int64)
+        rows, like = np.arange(len(n)), content
+        if band < BANDS:
+            _, first, same, copies = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+            key = _minima(shingles, at, band)
+            _, group, size = np.unique(key[first], return_inverse=True, return_counts=True)
+            several = first[size[group] > 1]
+            of_several = np.repeat(at[several] - (np.cumsum(n[several]) - n[several]), n[several]) + np.arange(n[several].sum())
+            a, b = _links(key[several], n[several], shingles[of_several])
+            a, b, equal = several[a], several[b], np.flatnonzero(copies[same] > 1)
+            rows, like = np.concatenate([equal, a, b]), np.concatenate([content[equal], content[b], content[b]])
         return pa.table({
             "doc_id": heads[rows, 0], "at": heads[rows, 1] >> 24, "words": heads[rows, 1] & (1 << 24) - 1, "content": content[rows],
-            "like": np.concatenate([x for _, x in out]) if out else np.zeros(0, np.int64)})
+            "like": like})
     return run
 
 

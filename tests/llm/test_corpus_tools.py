@@ -3,10 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from eavflow.llm import chat, contamination, html_text, line_quality, mixing, ngram_join, paragraph_dedup, site_quality, toxicity, url_filter
+from eavflow.llm.words import Texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, component string, size long"
@@ -134,6 +138,35 @@ def test_shared_passages_stay_once_and_unique_text_stays(spark):
     assert out[9] == docs[5][1] and out[10] is None and all(" ".join(prose(i + 60, 50)[:40]) in out[i] for i in range(5))
 
 
+def test_paragraphs_that_drift_stay_linked():
+    docs = []
+    for seed in range(4):
+        words = prose(seed + 400, 150)
+        for k, at in enumerate(random.Random(seed).sample(range(150), 30)):
+            words[at] = f"new{seed}x{k}"
+            docs.append(" ".join(words))
+    random.Random(7).shuffle(docs)
+    texts = Texts(pa.array(docs))
+    shingles, n = paragraph_dedup._shingles(texts, paragraph_dedup._paragraphs(texts))
+    at = np.cumsum(n) - n
+    content, sets = paragraph_dedup._contents(shingles, at, n), [set(x) for x in np.split(shingles, at[1:])]
+    posted = pa.Table.from_batches(paragraph_dedup._posted(1)([pa.record_batch({"doc_id": pa.array(range(len(docs))), "text": pa.array(docs)})]))
+
+    def groups(pairs):
+        group = {c: c for c in content.tolist()}
+        for a, b in pairs:
+            low, high = sorted((group[a], group[b]))
+            group = {c: low if g == high else g for c, g in group.items()}
+        return group
+
+    for band in range(paragraph_dedup.BANDS):
+        least = paragraph_dedup._minima(shingles, at, band)
+        pairs = [(int(content[i]), int(content[j])) for i in range(len(n)) for j in range(i)
+                 if least[i] == least[j] and 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j])]
+        found = paragraph_dedup._matched(1)(posted.filter(pc.equal(posted["part"], band)))
+        assert len(pairs) > 60 and groups(zip(found["content"].to_pylist(), found["like"].to_pylist())) == groups(pairs)
+
+
 def test_line_rules(spark):
     docs = [(i, "\n".join(["Read our terms of use today", " ".join(prose(i + 200, 30)), "same", "same"]), "h") for i in range(12)] + [(20, None, None), (21, "a b", "h")]
     verdicts = line_quality.judged(table(spark, docs))
