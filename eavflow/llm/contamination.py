@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eavflow.llm.tables import document_key
 from eavflow.llm.words import _LOWER, Texts, blocks, windows
 
 #: Errors allowed, as a share of an item's words.
@@ -94,14 +95,9 @@ def _search(items: list[tuple[int, list[int]]], errors: float):
     return run
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
-    """doc_id, item_id, distance, item_words and end_word (the words of the text up to the end of the match) for
-    every item of ``benchmark`` (item_id, text) that a text of ``docs`` (doc_id, text) holds.
-
-    The best match of an item in a text counts. Items without words, or null, match nothing; repeated items
-    and documents give a row each.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _held(docs: DataFrame, benchmark: DataFrame, errors: float) -> DataFrame:
+    """What ``contaminated`` returns, for a doc_id of any type."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
     benchmark = benchmark.select("item_id", "text").where("text is not null")
     passes = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     found = []
@@ -110,11 +106,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS)
         texts = Texts(rows.column("text").combine_chunks()) if rows.num_rows else Texts(pa.array([], pa.string()))
         words = _plain_words(texts).tolist()
         items = [(i, words[a:b]) for i, a, b in zip(rows.column("item_id").to_pylist(), texts.first, texts.first[1:]) if b > a]
-        found.append(docs.mapInArrow(_search(items, errors), "doc_id long, item_id long, distance int, item_words int, end_word long"))
+        found.append(docs.mapInArrow(_search(items, errors), f"doc_id {kind}, item_id long, distance int, item_words int, end_word long"))
     return reduce(DataFrame.unionAll, found)
 
 
+def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
+    """doc_id, item_id, distance, item_words and end_word (the words of the text up to the end of the match) for
+    every item of ``benchmark`` (item_id, text) that a text of ``docs`` (doc_id, text) holds.
+
+    The best match of an item in a text counts. Items without words, or null, match nothing; repeated items
+    and documents give a row each.
+    """
+    return _held(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), benchmark, errors)
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
     """``docs`` without the documents that hold an item of ``benchmark``."""
-    gone = contaminated(docs, benchmark, errors).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_held"), "left_anti")
+    rows = docs.select(document_key().alias("doc_id"), F.col("text").cast("string").alias("text"))
+    gone = _held(rows, benchmark, errors).select(F.col("doc_id").alias("_held")).distinct()
+    return docs.join(gone, document_key() == F.col("_held"), "left_anti")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavflow.llm.components import components
@@ -69,6 +69,11 @@ def _contents(shingles: np.ndarray, at: np.ndarray, n: np.ndarray) -> np.ndarray
     return ((mix(np.add.reduceat(mix(shingles.astype(np.uint64)), at) + n.astype(np.uint64)) >> np.uint64(2)) + np.uint64(1)).astype(np.int64)
 
 
+def _document() -> tuple[Column, Column]:
+    """Whether a row lacks a doc_id, and its doc_id or else a hash of its text."""
+    return F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+
+
 def _posted(parts: int):
     """Sends each different paragraph of a block to a part for each band, by its MinHash. The copies within a block
     are known to be repeated; they go to any of the last parts, so that a paragraph of very many documents fills none."""
@@ -80,8 +85,8 @@ def _posted(parts: int):
             owner = texts.text_of_word[start]
             shingles, n = _shingles(texts, start)
             at = np.cumsum(n) - n
-            ids = rows.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
-            heads = np.stack([ids[owner], (start - texts.first[owner]) << 24 | np.minimum(np.diff(start, append=len(texts.start)), (1 << 24) - 1)], axis=1)
+            ids, unnamed = [rows.column(c).cast(pa.int64()).to_numpy() for c in ("doc_id", "unnamed")]
+            heads = np.stack([ids[owner], unnamed[owner] << 62 | (start - texts.first[owner]) << 24 | np.minimum(np.diff(start, append=len(texts.start)), (1 << 24) - 1)], axis=1)
             _, first, same, copies = np.unique(_contents(shingles, at, n), return_index=True, return_inverse=True, return_counts=True)
             known = np.flatnonzero(copies[same] > 1)
             spread = mix(heads[:, 0].astype(np.uint64) + heads[:, 1].astype(np.uint64))
@@ -173,38 +178,45 @@ def _matched(parts: int):
             a, b, equal = several[a], several[b], np.flatnonzero(copies[same] > 1)
             rows, like = np.concatenate([equal, a, b]), np.concatenate([content[equal], content[b], content[b]])
         return pa.table({
-            "doc_id": heads[rows, 0], "at": heads[rows, 1] >> 24, "words": heads[rows, 1] & (1 << 24) - 1, "content": content[rows],
+            "unnamed": heads[rows, 1] >> 62 > 0, "doc_id": heads[rows, 0], "at": heads[rows, 1] >> 24 & (1 << 38) - 1, "words": heads[rows, 1] & (1 << 24) - 1, "content": content[rows],
             "like": like})
     return run
 
 
-def shared_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, start_word, n_words and kept_doc_id for each passage of ``docs`` (doc_id, text) that another document
-    holds as well and that can go.
-
-    Of a paragraph's similar copies the first one, by doc_id and position, stays; kept_doc_id is the smallest doc_id
-    where a part of the passage stays. Copies within a single document stay. Positions count words from 0. Texts that
-    are null or empty, and rows without a doc_id, hold no passages; rows that repeat a doc_id count as one document.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+def _passages(docs: DataFrame) -> DataFrame:
+    """What ``shared_passages`` returns, with ``unnamed`` and doc_id as ``_document`` gives them."""
+    unnamed, doc_id = _document()
+    docs = docs.select(unnamed.alias("unnamed"), doc_id.alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = parts_for(docs, "text", PART_BYTES)
     found = saved(docs.mapInArrow(_posted(parts), "part int, heads binary, lengths binary, shingles binary")
-                  .groupBy("part").applyInArrow(_matched(parts), "doc_id long, at long, words long, content long, like long"), "paragraphs")
+                  .groupBy("part").applyInArrow(_matched(parts), "unnamed boolean, doc_id long, at long, words long, content long, like long"), "paragraphs")
     groups = components(found.select("content", "like").where("content != like"), "content", "like")
-    copies = saved(found.groupBy("doc_id", "at", "content").agg(F.max("words").alias("words"))
+    copies = saved(found.groupBy("unnamed", "doc_id", "at", "content").agg(F.max("words").alias("words"))
                    .join(groups, F.col("content") == F.col("node"), "left")
-                   .select("doc_id", "at", "words", F.coalesce("component", "content").alias("group")), "copies")
-    firsts = (copies.groupBy("group").agg(F.min(F.struct("doc_id", "at")).alias("kept"), F.max("doc_id").alias("last"))
-              .where(F.col("kept.doc_id") != F.col("last")).select((-F.col("group")).alias("key"), "kept"))
-    gone = copies.join(firsts, -F.col("group") == F.col("key")).where(F.struct("doc_id", "at") != F.col("kept"))
-    in_order = Window.partitionBy("doc_id").orderBy("at")
+                   .select("unnamed", "doc_id", "at", "words", F.coalesce("component", "content").alias("group")), "copies")
+    firsts = (copies.groupBy("group").agg(F.min(F.struct("unnamed", "doc_id", "at")).alias("kept"), F.max(F.struct("unnamed", "doc_id")).alias("last"))
+              .where(F.struct("kept.unnamed", "kept.doc_id") != F.col("last")).select((-F.col("group")).alias("key"), "kept"))
+    gone = copies.join(firsts, -F.col("group") == F.col("key")).where(F.struct("unnamed", "doc_id", "at") != F.col("kept"))
+    in_order = Window.partitionBy("unnamed", "doc_id").orderBy("at")
     begins = F.coalesce(F.lag(F.col("at") + F.col("words")).over(in_order) != F.col("at"), F.lit(True))
     return (gone.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order))
-            .groupBy("doc_id", "passage").agg(F.min("at").alias("start_word"), F.sum("words").alias("n_words"),
-                                              F.min("kept.doc_id").alias("kept_doc_id"))
+            .groupBy("unnamed", "doc_id", "passage").agg(F.min("at").alias("start_word"), F.sum("words").alias("n_words"),
+                                                         F.min(F.when(~F.col("kept.unnamed"), F.col("kept.doc_id"))).alias("kept_doc_id"))
             .where(F.col("n_words") >= PASSAGE_WORDS).drop("passage"))
 
 
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """doc_id, start_word, n_words and kept_doc_id for each passage of ``docs`` (doc_id, text) that another document
+    holds as well and that can go.
+
+    Of a paragraph's similar copies the first one, by doc_id and position, stays; kept_doc_id is the smallest doc_id
+    where a part of the passage stays. Copies within a single document stay. Positions count words from 0. Texts that
+    are null or empty hold no passages. Rows that repeat a doc_id count as one document, and so do equal texts without
+    a doc_id; these come after all others.
+    """
+    return _passages(docs).select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "start_word", "n_words", "kept_doc_id")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in blocks(batches):
         out = []
@@ -223,6 +235,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_shared_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with each shared passage left in one document only. Texts without one stay as they are."""
-    spans = shared_passages(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("_spans"))
-    rows = docs.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    spans = (_passages(docs).groupBy(F.col("unnamed").alias("_unnamed"), F.col("doc_id").alias("_id"))
+             .agg(F.collect_list(F.struct("start_word", "n_words")).alias("_spans")))
+    unnamed, doc_id = _document()
+    rows = docs.join(spans, (unnamed == F.col("_unnamed")) & (doc_id == F.col("_id")), "left").drop("_unnamed", "_id")
     return rows.where("_spans is null").drop("_spans").unionByName(rows.where("_spans is not null").mapInArrow(_cut, docs.schema))

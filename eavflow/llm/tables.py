@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eavflow.session import new_folder
@@ -21,6 +21,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def document_key() -> Column:
+    """What every row of a table with doc_id and text can be found by: its doc_id, or a digest of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+
+
 def parts_for(df: DataFrame, text: str, part_bytes: int) -> int:
     """How many parts of about ``part_bytes`` of text ``df`` makes."""
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0

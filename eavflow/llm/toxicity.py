@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eavflow.llm import words
-from eavflow.llm.tables import saved
+from eavflow.llm.tables import document_key, saved
 from eavflow.llm.trees import fitted, scores
 from eavflow.llm.words import Texts, blocks
 
@@ -135,6 +135,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def _predicted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The columns of ``docs`` other than text, with ``score`` and ``predicted``."""
+    rows = saved(learned_rows(docs, labels.where(~held_out(F.col("doc_id")))), "labelled")
+    entries = lexicon(rows.where("fold != 0"))
+    model = fitted(saved(_measured(rows, entries), "examples"), FEATURES, calibrate=True)
+    return scores(model, _measured(docs, entries)).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from TOXIC_FROM on) for every row of ``docs`` (doc_id, text).
 
@@ -142,14 +150,11 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts alone. A null text counts as empty. Without labels of both kinds every score is 0.5.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = saved(learned_rows(docs, labels.where(~held_out(F.col("doc_id")))), "labelled")
-    entries = lexicon(rows.where("fold != 0"))
-    model = fitted(saved(_measured(rows, entries), "examples"), FEATURES, calibrate=True)
-    return scores(model, _measured(docs, entries)).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return _predicted(docs, labels).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that are predicted to be toxic."""
-    toxic = scored(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), document_key().alias("_toxic"))
+    toxic = _predicted(rows, labels).where("predicted = 1").select("_toxic").distinct()
+    return docs.join(toxic, document_key() == F.col("_toxic"), "left_anti")

@@ -138,6 +138,20 @@ def test_shared_passages_stay_once_and_unique_text_stays(spark):
     assert out[9] == docs[5][1] and out[10] is None and all(" ".join(prose(i + 60, 50)[:40]) in out[i] for i in range(5))
 
 
+def test_rows_without_an_id_are_cleaned_too(spark):
+    bad, passage, item = ["grolk", "vixt!", "zumpf"], prose(751, 80), prose(752, 40)
+    docs = [(i, " ".join(prose(i, 40 + i % 97) + ([bad[i % 3]] * 2 if i % 4 == 0 else [])), "a") for i in range(600)]
+    unnamed = [" ".join(prose(700, 40) + bad), " ".join(prose(701, 50) + passage), " ".join(prose(702, 50) + passage), " ".join(prose(703, 9) + item)]
+    rows = table(spark, docs + [(None, t, "a") for t in unnamed])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, label int")
+    left = lambda out: [r.text for r in out.where("doc_id is null").collect()]
+    assert sorted(left(toxicity.without_toxic(rows, labels))) == sorted(unnamed[1:])
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted(left(contamination.without_benchmark(rows, bench))) == sorted(unnamed[:3])
+    cut = left(paragraph_dedup.without_shared_passages(rows))
+    assert len(cut) == 4 and sum(" ".join(passage[25:50]) in t for t in cut) == 1 and {unnamed[0], unnamed[3]} < set(cut)
+
+
 def test_paragraphs_that_drift_stay_linked():
     docs = []
     for seed in range(4):
@@ -150,7 +164,8 @@ def test_paragraphs_that_drift_stay_linked():
     shingles, n = paragraph_dedup._shingles(texts, paragraph_dedup._paragraphs(texts))
     at = np.cumsum(n) - n
     content, sets = paragraph_dedup._contents(shingles, at, n), [set(x) for x in np.split(shingles, at[1:])]
-    posted = pa.Table.from_batches(paragraph_dedup._posted(1)([pa.record_batch({"doc_id": pa.array(range(len(docs))), "text": pa.array(docs)})]))
+    posted = pa.Table.from_batches(paragraph_dedup._posted(1)([pa.record_batch({
+        "doc_id": pa.array(range(len(docs))), "unnamed": pa.array([False] * len(docs)), "text": pa.array(docs)})]))
 
     def groups(pairs):
         group = {c: c for c in content.tolist()}
