@@ -1,7 +1,7 @@
 """Main text of web pages: the article where the markup names it, else what the host's other pages don't repeat.
 
 Navigation, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles go by their
-elements, classes, ids and roles. On pages without an article or main element the markup says too little.
+elements, or by whole names among their classes, ids and roles. On pages without an article or main element the markup says too little.
 There the token streams of all such pages of a host make one suffix array, cut to the first tokens of each
 suffix and sorted across tasks: neighbours that are equal belong to a long string that repeats. What such strings
 of distinct pages cover is boilerplate; the runs of tokens between them are the text.
@@ -10,7 +10,8 @@ of distinct pages cover is boilerplate; the runs of tokens between them are the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -25,66 +26,114 @@ REPEATED_TOKENS = 8
 REPEATED_PAGES = 3
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|math|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea|title)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*>|[^<]+|<""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_DROPPED = set("nav header footer aside form menu dialog button head".split())
-_DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_\"'-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|comments?|disqus|nav|navigation|navbar|menu|breadcrumbs?|header|footer|masthead|contentinfo|complementary|related|share"
-    r"|social|search)(?=$|[\s_\"'-])", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_DROPPED = set("nav header footer aside form menu dialog button head noscript template svg select math object".split())
+_NAME = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+         r"|comments?|disqus|nav|navigation|navbar|menu|breadcrumbs?|header|footer|masthead|contentinfo|complementary|related|share"
+         r"|social|search)")
+#: A whole name, made of such words alone: cookie-banner, but neither has-sidebar nor related-work.
+_DROPPED_NAME = re.compile(rf"{_NAME}(?:[_-]+{_NAME})*", re.I)
 _MAIN = {"article", "main"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
               "sub sup time tt u var wbr".split())
+#: Elements whose end tag may be left out: the start tags that end them, unless one of the last elements stands between.
+_LISTS = {"ul", "ol", "menu", "table"}
+_ENDED = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, {"dl", "table"}), "dd": ({"dt", "dd"}, {"dl", "table"}), "tr": ({"tr"}, {"table"}),
+          "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})} | {
+    x: ({"thead", "tbody", "tfoot", "caption", "colgroup"}, {"table"}) for x in ("thead", "tbody", "tfoot")}
+_IN_HEAD = set("base link meta noscript script style template title".split())
 
 
 def blocks_of(html: str) -> tuple[list[str], bool]:
-    """The text blocks of a page outside dropped elements, and whether they come from an article or main element."""
-    everything: list[str] = []
-    articles: list[str] = []
-    block: list[str] = []
-    dropped, depth, main = "", 0, []
-
-    def end() -> None:
-        text = " ".join("".join(block).split())
-        block.clear()
-        if text:
-            everything.append(text)
-            if main:
-                articles.append(text)
+    """The text blocks of a page outside dropped elements, and whether they come from an article or main element.
 
-    found = False
+    An element that holds the article or main element is never dropped. Elements end where HTML ends them: with their
+    own end tag, that of an element around them, or a start tag that they can't hold.
+    """
+    pieces: list[tuple[str | None, int, bool]] = []  # text, or None between blocks; the dropped element around it; in an article
+    around, spared = [0], [True]  # for each dropped element the next one around it, and whether it holds an article
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    n_open: Counter[str] = Counter()
+
+    def close(names: set[str], until: Callable[[str], bool]) -> None:
+        """Ends the innermost open element of these names, and all in it."""
+        if not any(n_open[x] for x in names):
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i][0] in names:
+                n_open.subtract(x for x, _, _ in stack[i:])
+                del stack[i:]
+                return
+            if until(stack[i][0]):
+                return
+
+    mains: list[int] = []
     for token in _TOKEN.finditer(html):
         closing, name, attributes = token[2], token[3], token[4]
         if name is None:
-            if not dropped and (token[0][0] != "<" or token[0] == "<"):
-                block.append(unescape(token[0]))
+            if token[0][0] != "<" or token[0] == "<":
+                if stack[-1][0] == "head" and token[0].strip():
+                    close({"head"}, bool)
+                pieces.append((unescape(token[0]), *stack[-1][1:]))
             continue
         name = name.lower()
-        if dropped:
-            if name == dropped:
-                depth += -1 if closing else not attributes.endswith("/")
-                dropped = dropped if depth else ""
-            continue
-        if name not in _INLINE:
-            end()
-        elif name == "br":
-            block.append(" ")
+        inline = name in _INLINE
         if closing:
-            if name in main:
-                while main.pop() != name:
-                    pass
-            continue
-        if name in _VOID:
+            close({name}, (lambda x: x not in _INLINE) if inline else (lambda x: x in ("td", "th") and name not in ("table", "tr", "tbody", "thead", "tfoot")))
+        else:
+            if stack[-1][0] == "head" and name not in _IN_HEAD:
+                close({"head"}, bool)
+            if not inline:
+                close({"p"}, lambda x: x not in _INLINE)
+            if name in _ENDED:
+                names, until = _ENDED[name]
+                close(names, until.__contains__)
+        _, dropped, main = stack[-1]
+        if not inline:
+            pieces.append((None, dropped, main))
+        elif name == "br":
+            pieces.append((" ", dropped, main))
+        if closing or name in _VOID or attributes.endswith("/"):
             continue
-        if name in _DROPPED or name not in ("html", "body") and any(_DROPPED_NAMES.search(x) for x in _NAMES.findall(attributes)):
-            dropped, depth = name, 1
+        if name in _DROPPED or name not in ("html", "body") and any(
+                _DROPPED_NAME.fullmatch(x) for names in _NAMES.findall(attributes) for x in names.strip("\"'").split()):
+            around.append(dropped)
+            spared.append(False)
+            dropped = len(around) - 1
         elif name in _MAIN:
-            main.append(name)
-            found = True
-    end()
-    return (articles, True) if found else (everything, False)
+            outer = dropped
+            while not main and not spared[outer]:
+                spared[outer] = True
+                outer = around[outer]
+            main = True
+            mains.append(dropped)
+        stack.append((name, dropped, main))
+        n_open[name] += 1
+
+    gone = [False]
+    for outer, holds in zip(around[1:], spared[1:]):
+        gone.append(gone[outer] or not holds)
+    everything: list[str] = []
+    articles: list[str] = []
+    block: list[str] = []
+    within = False
+    for text, dropped, main in [*pieces, (None, 0, False)]:
+        if gone[dropped]:
+            continue
+        if text is not None:
+            block.append(text)
+            within = main
+            continue
+        line = " ".join("".join(block).split())
+        block.clear()
+        if line:
+            everything.append(line)
+            if within:
+                articles.append(line)
+    return (articles, True) if not all(gone[x] for x in mains) else (everything, False)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,6 +106,18 @@ def test_page_text_and_host_boilerplate(spark):
     assert got[9] == "A & b\n\nc d" and got[8] == "" and all("welcome" not in got[i] and f"of {i * 7}" in got[i] for i in range(4))
 
 
+@pytest.mark.parametrize("html, blocks, known", [
+    ('<div class="layout has-sidebar"><article>a<section id="related-work">b</section></article></div>', ["a", "b"], True),
+    ("<form><div class=sidebar>x</div><main>a</main></form>", ["a"], True),
+    ("<article>a<aside>x<article>y</article></aside></article>", ["a"], True),
+    ("<div>a</div><p class=ad>x<p>b<ul><li class=ad>x<li>c</ul><div><p class='ad'>x</div>d", ["a", "b", "c", "d"], False),
+    ("<table><tr><td class=ad>x<td>a<tr><td>b</table>", ["a", "b"], False),
+    ("a<svg/>b<svg><path/><text>x</text></svg><p>c<select><option>x</select>", ["a", "b", "c"], False),
+    ("<head><title>x</title><body>a<div class='cookie-banner'>x</div>b", ["a", "b"], False)])
+def test_dropped_elements_take_nothing_else_along(html, blocks, known):
+    assert html_text.blocks_of(html) == (blocks, known)
+
+
 def test_benchmark_items_with_wrong_words(spark):
     item, other = prose(5, 40), prose(6, 30)
     wrong = [*item[:7], "oops", *item[8:20], *item[21:]]
