@@ -3,8 +3,8 @@
 Navigation, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles go by their
 elements, or by whole names among their classes, ids and roles. On pages without an article or main element the markup says too little.
 There the token streams of all such pages of a host make one suffix array, cut to the first tokens of each
-suffix and sorted across tasks: neighbours that are equal belong to a long string that repeats. What such strings
-of distinct pages cover is boilerplate; the runs of tokens between them are the text.
+suffix and grouped across tasks: equal ones belong to a long string that repeats. What such strings cover is
+boilerplate if a good share of the host's different texts hold them; the runs of tokens between them are the text.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from eavflow.llm.tables import saved
 from eavflow.llm.url_filter import parsed
 
-#: Tokens that a repeated string has at least, and distinct pages that hold it.
+#: Tokens that a repeated string has at least if it covers whole blocks, and anywhere else.
 REPEATED_TOKENS = 8
-REPEATED_PAGES = 3
+REPEATED_WITHIN = 20
+#: Different texts of a host that hold it at least, and their share of all.
+REPEATED_TEXTS = 3
+REPEATED_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea|title)\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"""
@@ -146,20 +149,23 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unique_runs(pages: DataFrame) -> DataFrame:
-    """``key`` and ``text`` of the pages (key, host, blocks) without what their hosts repeat."""
+    """``key`` and ``text`` of the different texts (key, host, blocks) of each host without what the host repeats."""
     tokens = pages.select("key", "host", F.flatten(F.transform("blocks", lambda b, i: F.transform(
         F.split(b, " "), lambda w: F.struct(i.alias("block"), w.alias("word"))))).alias("tokens"))
-    suffixes = tokens.select("key", "host", F.explode(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("tokens") - REPEATED_TOKENS + 1)),
-        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(F.col("tokens.word"), i, REPEATED_TOKENS)).alias("start")))).alias("s"))
-    suffixes = suffixes.select("key", "host", "s.*")
-    repeated = (suffixes.select("host", "start", "key").distinct().groupBy("host", "start").count()
-                .where(F.col("count") >= REPEATED_PAGES).select(F.col("host").alias("_host"), F.col("start").alias("_start")))
-    covered = (suffixes.join(repeated, F.col("host").eqNullSafe(F.col("_host")) & (F.col("start") == F.col("_start")))
-               .select("key", F.explode(F.sequence("at", F.col("at") + REPEATED_TOKENS - 1)).alias("at")).distinct())
+    starts = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("tokens") - n + 1)), lambda i: F.struct(
+        F.lit(n).alias("n"), i.alias("at"), F.xxhash64(F.slice(F.col("tokens.word"), i, n)).alias("start")))
+    suffixes = tokens.select("key", "host", F.explode(F.concat(starts(REPEATED_TOKENS), starts(REPEATED_WITHIN))).alias("s")).select("key", "host", "s.*")
+    hosts = pages.groupBy(F.col("host").alias("_host")).agg((F.count("*") * REPEATED_SHARE).alias("share"))
+    repeated = (suffixes.select("host", "n", "start", "key").distinct().groupBy("host", "n", "start").count()
+                .where(F.col("count") >= REPEATED_TEXTS).join(hosts, F.col("host").eqNullSafe(F.col("_host"))).where("count >= share")
+                .select("_host", F.col("n").alias("_n"), F.col("start").alias("_start")))
+    covered = (suffixes.join(repeated, F.col("host").eqNullSafe(F.col("_host")) & (F.col("n") == F.col("_n")) & (F.col("start") == F.col("_start")))
+               .select("key", "n", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at")).groupBy("key", "at").agg(F.max("n").alias("n")))
     words = tokens.select("key", F.posexplode("tokens").alias("i", "t")).select("key", (F.col("i") + 1).alias("at"), "t.*")
-    kept = (words.join(covered, ["key", "at"], "left_anti").groupBy("key", "block")
-            .agg(F.array_join(F.array_sort(F.collect_list(F.struct("at", "word")))["word"], " ").alias("line")))
+    stays = F.when(F.coalesce("n", F.lit(0)) < REPEATED_WITHIN, F.struct("at", "word"))
+    kept = (words.join(covered, ["key", "at"], "left").groupBy("key", "block")
+            .agg(F.array_join(F.array_sort(F.collect_list(stays))["word"], " ").alias("line"), F.bool_and(F.col("n").isNotNull()).alias("whole"))
+            .where("not whole and line != ''"))
     return kept.groupBy("key").agg(F.array_join(F.array_sort(F.collect_list(F.struct("block", "line")))["line"], "\n\n").alias("text"))
 
 
@@ -167,13 +173,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, ``text`` and ``n_chars`` (code points) for every row of ``pages`` (page_id, url, html).
 
     Character references are decoded, white space within a block becomes one blank, and blocks are joined by two
-    line feeds. A null or empty page has an empty text. Repeated rows count as distinct pages only if their
-    page_id, url or html differ.
+    line feeds. A null or empty page has an empty text. Pages of a host with equal texts count once when
+    repeated strings are looked for.
     """
     host, _ = parsed(F.col("url"))
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), F.col("html").cast("string").alias("html"))
     read = saved(rows.mapInArrow(_read, "page_id long, url string, host string, text string, blocks array<string>"), "pages")
-    read = read.withColumn("key", F.xxhash64("page_id", "url", "blocks"))
+    read = read.withColumn("key", F.xxhash64("host", "blocks"))
     silent = read.where("text is null and size(blocks) > 0")
     runs = _unique_runs(silent.select("key", "host", "blocks").dropDuplicates(["key"])).withColumnRenamed("text", "runs")
     texts = read.where("text is not null or size(blocks) = 0").select("page_id", "url", "text").union(

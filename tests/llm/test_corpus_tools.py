@@ -106,6 +106,17 @@ def test_page_text_and_host_boilerplate(spark):
     assert got[9] == "A & b\n\nc d" and got[8] == "" and all("welcome" not in got[i] and f"of {i * 7}" in got[i] for i in range(4))
 
 
+def test_host_boilerplate_leaves_copies_and_common_phrases(spark):
+    copy, phrase, notice, quote = [" ".join(prose(800 + i, n)) for i, n in enumerate((60, 12, 25, 25))]
+    own = [" ".join(prose(810 + i, 30)) for i in range(60)]
+    pages = [(i, f"http://a.b/{i}", f"<p>{copy}</p>") for i in range(3)]
+    texts = [f"{t} {phrase} {t[::-1]}" if i < 5 or i > 40 else t for i, t in enumerate(own)]
+    texts[10:13] = [f"{t} {quote} {t[::-1]}" for t in texts[10:13]]
+    pages += [(10 + i, f"http://{'large' if i < 40 else 'small'}.b/{i}", f"<div>{notice}</div><p>{t} {notice}</p>") for i, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: copy for i in range(3)} | {10 + i: t for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("html, blocks, known", [
     ('<div class="layout has-sidebar"><article>a<section id="related-work">b</section></article></div>', ["a", "b"], True),
     ("<form><div class=sidebar>x</div><main>a</main></form>", ["a"], True),
