@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eavflow.llm.tables import saved
@@ -15,9 +16,12 @@ from eavflow.llm.words import Texts, blocks, mix, whole_windows, windows
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 WINDOW = 8
-#: A line is boilerplate on its host if so many different texts there hold it, and this share of them.
-LINE_TEXTS = 10
-LINE_SHARE = 0.01
+#: A line is boilerplate on its host if so many different texts there hold it, and this share of them. Few texts have
+#: to be a larger share, as on a large host they may be copies of one text.
+LINE_LIMITS = ((3, 0.05), (10, 0.01))
+#: A line of so many words is boilerplate from so many texts on, however many the host has.
+LONG_LINE = 5
+LONG_LINE_TEXTS = 1000
 #: A document that keeps less than this share of its words without such lines is depleted.
 LEAST_KEPT = 0.5
 
@@ -93,11 +97,14 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"),
                        F.col("text").cast("string").alias("text"))
     rows = saved(rows.mapInArrow(_measures, f"{_MEASURES}, text_key long, lines array<long>, words array<long>"), "lines")
-    texts = rows.select("host", "text_key", F.array_distinct("lines").alias("lines")).dropDuplicates(["host", "text_key"])
-    hosts = texts.groupBy("host").agg((F.count("*") * LINE_SHARE).alias("share"))
-    common = (texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
-              .where(F.col("n") >= LINE_TEXTS).join(hosts.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
-              .where("n >= share").select(F.col("host").alias("_host"), F.col("line").alias("_line")))
+    texts = rows.select("host", "text_key", F.array_distinct(F.arrays_zip("lines", "words")).alias("lines")).dropDuplicates(["host", "text_key"])
+    hosts = texts.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("texts"))
+    n = F.col("n")
+    often = reduce(Column.__or__, [(n >= least) & (n >= F.col("texts") * share) for least, share in LINE_LIMITS])
+    common = (texts.select("host", F.explode("lines").alias("x")).groupBy("host", F.col("x.lines").alias("_line"))
+              .agg(F.count("*").alias("n"), F.max("x.words").alias("words")).where(n >= min(least for least, _ in LINE_LIMITS))
+              .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
+              .where(often | (F.col("words") >= LONG_LINE) & (n >= LONG_LINE_TEXTS)).select("_host", "_line"))
     found = rows.dropDuplicates(["host", "text_key"]).select("host", "text_key", F.explode(F.arrays_zip("lines", "words")).alias("x"))
     lost = (found.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("x.lines") == F.col("_line")))
             .groupBy(F.col("host").alias("_host"), F.col("text_key").alias("_key"))

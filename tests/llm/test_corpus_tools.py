@@ -213,6 +213,15 @@ def test_line_rules(spark):
     assert all("terms" not in r.text for r in line_quality.cleaned(table(spark, docs), verdicts).collect())
 
 
+def test_repeated_lines_on_small_and_large_hosts(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "LONG_LINE_TEXTS", 12)
+    own = lambda i: " ".join(prose(i + 1000, 25))
+    docs = [(i, own(i) + ("\nRead our terms of use today" if i < 4 else ""), "small") for i in range(50)]
+    docs += [(i, own(i) + ("\nRead our terms of use today\nRead on" if i < 112 else ""), "large") for i in range(100, 1600)]
+    lost = {r.doc_id: r.boilerplate_words for r in line_quality.judged(table(spark, docs)).where("boilerplate_words > 0").collect()}
+    assert lost == {i: 6 for i in [*range(4), *range(100, 112)]}
+
+
 def test_learned_scores_on_held_out_texts(spark):
     bad = ["grolk", "vixt!", "zumpf"]
     docs = [(i, " ".join(prose(i, 40) + ([bad[i % 3]] * 2 if i % 4 == 0 else [])), "a") for i in range(600)] + [(900, None, None)]
