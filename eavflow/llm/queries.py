@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavflow.llm import (contamination, html_text, line_quality, mixing, ngram_join, paragraph_dedup, site_quality, toxicity,
-                         url_filter)
+from eavflow.llm import (contamination, html_text, line_quality, mixing, ngram_join, paragraph_dedup, search, site_quality, toxicity,
+                         url_filter, warc, whitening)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,18 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's main text."""
     return html_text.main_text(_table(spark, sf_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that score highest for each benchmark item."""
+    return search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's share of the leading principal components, in standard deviations."""
+    return whitening.whiten(_table(spark, sf_dir, "embeddings"), shift=100_000)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's record as read back from WARC archives, with repeated payloads stored once."""
+    return warc.archived(_table(spark, sf_dir, "pages"))

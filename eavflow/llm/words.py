@@ -49,16 +49,17 @@ class Texts:
 
     ``offsets`` are the byte bounds of the texts; ``start`` and ``end`` the byte bounds of all
     words; text i holds the words ``first[i]`` to ``first[i + 1]``. A null text counts as empty.
+    ``between`` flags the byte values that separate words.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, between: np.ndarray = _GAP):
         column = pc.fill_null(column.cast(pa.large_string()), "")
         _, offsets, data = column.buffers()
         o = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
         self.offsets = o - o[0]
         self.data = np.frombuffer(data or b"", np.uint8)[o[0]:o[-1]]
         n = len(self.data)
-        gap = _GAP[self.data]
+        gap = between[self.data]
         before, after = np.ones(n + 1, bool), np.ones(n + 1, bool)
         before[1:], after[:n] = gap, gap
         before[self.offsets] = after[self.offsets] = True
@@ -124,7 +125,7 @@ def shingle_sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
-           size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+           size: int = BLOCK_BYTES, between: np.ndarray = _GAP) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """The rows of ``batches`` in slices of about ``size`` bytes of text, one row at least."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
@@ -132,5 +133,5 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
             part = batch.slice(at, to - at)
-            yield part, Texts(part.column(text))
+            yield part, Texts(part.column(text), between)
             at = to
