@@ -16,22 +16,25 @@ import datetime as dt
 import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from eavflow.llm.tables import saved
 from eavflow.session import new_folder
 
 #: Bytes of members after which an archive goes on in a new file, so that a task can hold a file.
 FILE_BYTES = 16 << 20
 _START = "WARC/1."  # every record starts with it, whatever the minor version
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)[ \t]*\r\n", re.IGNORECASE)
-_MEMBER = pa.schema({"archive": pa.string(), "part": pa.int32(), "offset": pa.int64(), "length": pa.int64(), "member": pa.binary()})
+_CONTENT = pa.schema({"kind": pa.string(), "archive": pa.string(), "part": pa.int32(), "value": pa.binary()})
 _RECORD = pa.schema({"archive": pa.string(), "part": pa.int32(), "offset": pa.int64(), "type": pa.string(), "record": pa.string(), "uri": pa.string(),
                      "refers_to": pa.string(), "digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.binary()})
+_RECORD_DDL = ("archive string, part int, offset long, type string, record string, uri string, refers_to string, digest string, "
+               "payload_bytes long, payload binary")
 _PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
@@ -103,44 +106,78 @@ def _records(chunks: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, bytes]]
         yield source, record[:wanted]
 
 
-def _members(file_bytes: int):
+def _files(file_bytes: int):
+    """The new files' contents, and where their members stand."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = ((n.as_py(), v.as_py()) for b in batches for n, v in zip(b.column("archive"), b.column("value")))
-        archive, part, offset, rows, held = None, 0, 0, [], 0
+        archive, part, content, members = None, 0, bytearray(), []
+
+        def done() -> pa.RecordBatch:
+            # Without the last 0, which the text writer adds.
+            rows = [("records", archive, part, bytes(memoryview(content)[:-1])), ("index", archive, part, " ".join(members).encode())]
+            return _batch(rows, _CONTENT)
+
         for name, record in _records(chunks):
+            if content and (name != archive or len(content) >= file_bytes):
+                yield done()
+                part, content, members = part + 1, bytearray(), []
             if name != archive:
-                archive, part, offset = name, 0, 0
-            elif offset >= file_bytes:
-                part, offset = part + 1, 0
+                archive, part = name, 0
             member = gzip.compress(record, 6, mtime=0)
-            rows.append((archive, part, offset, len(member), member))
-            # The last byte of a member is that of its size, 0 below 16 MB; larger ones get a 0 after them.
-            offset, held = offset + len(member) + (member[-1] != 0), held + len(member)
-            if held > 1 << 20:
-                yield _batch(rows, _MEMBER)
-                rows, held = [], 0
-        if rows:
-            yield _batch(rows, _MEMBER)
+            members.append(f"{len(content)}+{len(member)}")
+            content += member
+            if member[-1]:  # a member ends with its size; from 16 MB on, that may not end with a 0
+                content += b"\0"
+        if content:
+            yield done()
     return run
 
 
-def normalise(spark: SparkSession, archives: str, folder: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write the records of the gzipped ``archives`` to new files in ``folder``, each as a gzip member of its own.
+def normalise(spark: SparkSession, archives: str, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the records of the gzipped ``archives`` to new files in the new ``folder``, each as a gzip member of its own, with an index beside.
 
-    Returns the index, also written to ``folder``/index: archive (its name), part (archives of more than ``file_bytes``
-    are split), offset and length of each member. The new files are in ``folder``/records, a folder for each archive and part.
-    Archives may hold any bytes. One that ends early or holds a record without a length is an error; an empty one has no records.
+    Every archive gets a folder, and a new part after ``file_bytes``. Archives may hold any bytes. One that ends early or
+    holds a record without a length is an error; an empty one has no records.
     """
     stream = spark.read.option("lineSep", _START).text(archives).select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("archive"), F.col("value").cast("binary").alias("value"))
-    members = saved(stream.mapInArrow(_members(file_bytes), "archive string, part int, offset long, length long, member binary"), "members")
-    # The text writer ends each row with a 0 byte, which stands for the 0 that ends a member.
-    end = F.when(F.substr("member", F.lit(-1)) == F.lit(b"\0"), 1).otherwise(0)
-    (members.repartition("archive", "part").sortWithinPartitions("archive", "part", "offset")
-     .select(F.col("archive").alias("in_archive"), F.col("part").alias("in_part"), F.substr("member", F.lit(1), F.octet_length("member") - end).cast("string").alias("value"))
-     .write.partitionBy("in_archive", "in_part").option("lineSep", "\0").text(f"{folder}/records"))
-    members.drop("member").write.parquet(f"{folder}/index")
-    return spark.read.schema(members.drop("member").schema).parquet(f"{folder}/index")
+    (stream.mapInArrow(_files(file_bytes), "kind string, archive string, part int, value binary")
+     .withColumn("value", F.col("value").cast("string"))
+     .write.partitionBy("kind", "archive", "part").option("lineSep", "\0").text(folder))
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """archive, part, offset and length of every member that ``normalise`` wrote to ``folder``."""
+    found = _written(spark, "index", spark.read.format("text").option("lineSep", "\0"), folder, "value string, archive string, part int")
+    member = F.split("member", "[+]")
+    return found.select("archive", "part", F.explode(F.split("value", " ")).alias("member")).select(
+        "archive", "part", member[0].cast("long").alias("offset"), member[1].cast("long").alias("length"))
+
+
+def _written(spark: SparkSession, kind: str, source: DataFrameReader, folder: str, schema: str) -> DataFrame:
+    """Files of ``kind`` in ``normalise``'s folder; there are none if no archive held a record."""
+    try:
+        return source.load(f"{folder}/kind={kind}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _members(data: memoryview) -> Iterator[tuple[int, bytes]]:
+    """Offset and content of each member of a file."""
+    at = 0
+    while at < len(data):
+        start, inflate, record = at, zlib.decompressobj(31), []
+        while not inflate.eof:
+            if at >= len(data):
+                raise ValueError("a file ends within a member")
+            record.append(inflate.decompress(data[at:at + (1 << 16)]))
+            at = min(at + (1 << 16), len(data))
+        at -= len(inflate.unused_data)
+        while at < len(data) and not data[at]:
+            at += 1
+        yield start, b"".join(record)
 
 
 def _fields(lines: bytes) -> dict[str, str]:
@@ -150,15 +187,16 @@ def _fields(lines: bytes) -> dict[str, str]:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            archive, part, members, content = (batch.column(c)[row] for c in ("archive", "part", "members", "content"))
+            archive, part, wanted, content = (batch.column(c)[row] for c in ("archive", "part", "members", "content"))
             data, rows, held = memoryview(content.as_buffer()), [], 0
-            for m in members.as_py():
-                record = gzip.decompress(data[m["offset"]:m["offset"] + m["length"]])
+            members = _members(data) if not wanted.is_valid else (
+                (m["offset"], gzip.decompress(data[m["offset"]:m["offset"] + m["length"]])) for m in wanted.as_py())
+            for offset, record in members:
                 head, _, block = record.partition(b"\r\n\r\n")
                 fields = _fields(head)
                 http, _, payload = block[:-4].partition(b"\r\n\r\n") if "http" in fields.get("content-type", "") else (b"", b"", block[:-4])
                 known = _fields(http).get("content-length") if fields.get("warc-truncated") else None
-                rows.append((archive.as_py(), part.as_py(), m["offset"], fields.get("warc-type"), fields.get("warc-record-id"),
+                rows.append((archive.as_py(), part.as_py(), offset, fields.get("warc-type"), fields.get("warc-record-id"),
                              fields.get("warc-target-uri"), fields.get("warc-refers-to"), fields.get("warc-payload-digest"),
                              int(known) if known else len(payload), payload))
                 held += len(payload)
@@ -169,18 +207,19 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _batch(rows, _RECORD)
 
 
+def read_records(spark: SparkSession, folder: str, members: DataFrame | None = None) -> DataFrame:
+    """The records in ``normalise``'s ``folder``: all of them, or those that ``members``, rows of its index, name.
 
-
-def read_records(folder: str, index: DataFrame) -> DataFrame:
-    """The records of ``normalise``'s ``folder`` that ``index``, or any rows of it, names: archive, part, offset, type, record (its
-    id), uri, refers_to, digest (sha1: and base32), payload_bytes (of the whole payload, also where a revisit leaves it out) and payload."""
-    files = index.sparkSession.read.format("binaryFile").load(f"{folder}/records")
-    if "in_archive" not in files.columns:  # no records, no folders
-        files = files.select("*", F.lit(None).cast("string").alias("in_archive"), F.lit(None).cast("int").alias("in_part"))
-    members = index.groupBy("archive", "part").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("members"))
-    return (files.join(members, (F.col("in_archive") == F.col("archive")) & (F.col("in_part") == F.col("part")))
-            .select("archive", "part", "members", "content").mapInArrow(
-        _read, "archive string, part int, offset long, type string, record string, uri string, refers_to string, digest string, payload_bytes long, payload binary"))
+    Returns archive, part, offset, type, record (its id), uri, refers_to, digest (sha1: and base32), payload_bytes (of the whole
+    payload, also where a revisit leaves it out) and payload.
+    """
+    files = _written(spark, "records", spark.read.format("binaryFile"), folder, "content binary, archive string, part int")
+    if members is None:
+        files = files.withColumn("members", F.lit(None).cast("array<struct<offset:long,length:long>>"))
+    else:
+        wanted = members.groupBy("archive", "part").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("members"))
+        files = files.join(wanted, ["archive", "part"])
+    return files.select("archive", "part", "members", "content").mapInArrow(_read, _RECORD_DDL)
 
 
 def archived(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -188,8 +227,8 @@ def archived(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     archives that were written and normalised in a new shared folder."""
     folder = new_folder(pages.sparkSession, "warc")
     write_archives(pages, f"{folder}/raw", least_bytes)
-    index = normalise(pages.sparkSession, f"{folder}/raw", folder)
+    normalise(pages.sparkSession, f"{folder}/raw", f"{folder}/normalised")
     number = lambda c: F.nullif(F.regexp_extract(c, "<urn:page:(-?[0-9]*)>", 1), F.lit("")).cast("long")
-    return read_records(folder, index).select(
+    return read_records(pages.sparkSession, f"{folder}/normalised").select(
         number("record").alias("page_id"), "payload_bytes", F.substring_index("digest", ":", -1).alias("payload_digest"),
         F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))

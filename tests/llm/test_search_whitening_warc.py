@@ -141,17 +141,19 @@ def test_foreign_archives_become_one_member_a_record(spark, tmp_path):
     for name, some in (("a b.warc.gz", payloads), ("c.warc.gz", payloads[::-1]), ("none.warc.gz", [])):
         (tmp_path / name).write_bytes(gzip.compress(b"".join(record(k, p) for k, p in enumerate(some))))
     folder = new_folder(spark, "normalised")
-    index = warc.normalise(spark, str(tmp_path), folder, file_bytes=8000)
+    warc.normalise(spark, str(tmp_path), folder, file_bytes=8000)
+    index = warc.read_index(spark, folder)
     rows = index.collect()
     assert len(rows) == 12 and {r.part for r in rows} > {0}
     for archive, some in (("a*", payloads), ("c*", payloads[::-1])):
-        files = sorted(glob.glob(f"{folder}/records/*={archive}/*/part-*"), key=lambda f: int(re.search("part=([0-9]+)", f)[1]))
+        files = sorted(glob.glob(f"{folder}/kind=records/*={archive}/*/part-*"), key=lambda f: int(re.search("part=([0-9]+)", f)[1]))
         whole = b"".join(gzip.open(f).read() for f in files)  # plain gzip tools read the files too
         assert whole == b"".join(record(k, p) for k, p in enumerate(some))
-    got = warc.read_records(folder, index.where("offset > 0 or part > 0 or archive like 'c%'")).collect()
-    for r in got:
-        assert bytes(r.payload) == (payloads if r.archive.startswith("a") else payloads[::-1])[int(r.record[7:-1])]
-    assert len(got) == 11
+    some = index.where("offset > 0 or part > 0 or archive like 'c%'")
+    for n, got in ((12, warc.read_records(spark, folder).collect()), (11, warc.read_records(spark, folder, some).collect())):
+        assert len(got) == n and {(r.archive, r.part, r.offset) for r in got} <= {(r.archive, r.part, r.offset) for r in rows}
+        for r in got:
+            assert bytes(r.payload) == (payloads if r.archive.startswith("a") else payloads[::-1])[int(r.record[7:-1])]
 
 
 def test_a_cut_archive_is_an_error(spark, tmp_path):
