@@ -16,19 +16,11 @@ BROADCAST_MAX_ROWS = 10_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops past the bound)."""
-    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(bound + 1).count() <= bound
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a catalog-sized DataFrame, refusing one that grew beyond ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} holds more than {max_rows} rows; refusing to bring it to the driver")
-    return rows

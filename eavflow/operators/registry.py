@@ -86,3 +86,11 @@ def registry_dtypes(registry: DataFrame) -> DataFrame:
     return (registry.where(F.col("name").isNotNull() & F.col("id").isNotNull())
                     .withColumn("rn", F.row_number().over(w)).where("rn = 1")
                     .select("name", F.col("id").alias("attribute_id"), "dtype"))
+
+
+def type_drift(columns: DataFrame, registry: DataFrame) -> DataFrame:
+    """Source measure columns whose type family differs from the one registered for the name."""
+    registered = registry_dtypes(registry).withColumnRenamed("dtype", "registered_dtype")
+    return (columns.withColumnRenamed("dtype", "source_dtype").join(registered, "name")
+            .where(F.col("source_dtype") != F.col("registered_dtype"))
+            .select("source", "name", "source_dtype", "registered_dtype", "attribute_id"))

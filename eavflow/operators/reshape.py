@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -60,9 +61,9 @@ def to_facts(df: DataFrame, source: WideSource, lookup: dict[str, int],
 
 
 def cell_arrays(df: DataFrame, source: WideSource, lookup: dict[str, int],
-                measures: list[str] | None = None) -> DataFrame:
+                measures: list[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """(instrument_id, trade_date, cells): each row's load measures as an array of
-    (attribute_id, value) structs, values rendered, NULL cells kept as NULL values.
+    (attribute_id, value) structs, values rendered, NULL cells kept as NULL values. Columns named in ``keep`` stay.
 
     Rows of sources with different columns share this shape, so several sources can be unioned
     and filtered together before their cells are exploded. A non-NULL cell of an unregistered
@@ -81,7 +82,7 @@ def cell_arrays(df: DataFrame, source: WideSource, lookup: dict[str, int],
 
     cells = F.array(*[F.struct(attr(c).alias("attribute_id"), render_cell(f"`{c}`", types[c], c).alias("value"))
                       for c in cols])
-    return df.select(F.col(ent).alias("instrument_id"), F.col(day).alias("trade_date"), cells.alias("cells"))
+    return df.select(F.col(ent).alias("instrument_id"), F.col(day).alias("trade_date"), cells.alias("cells"), *keep)
 
 
 def explode_cells(df: DataFrame) -> DataFrame:

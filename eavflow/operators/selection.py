@@ -66,10 +66,11 @@ def pending_candidates(df: DataFrame, source: WideSource) -> DataFrame:
 def find_pending(df: DataFrame, stock: DataFrame, fact: DataFrame, source: WideSource) -> DataFrame:
     """Rows of source stocks, with both keys, holding a load measure, whose day has no fact.
 
-    Rows are returned unchanged and once per input row, so repeated rows stay repeated.
+    Rows are returned unchanged and once per input row, so repeated rows stay repeated. Rows of other
+    instruments go first, so that only rows of stocks are shuffled to meet the facts.
     """
-    return restrict_to_stocks(exclude_loaded(pending_candidates(df, source), fact, source), stock,
-                              source.entity_col)
+    rows = restrict_to_stocks(pending_candidates(df, source), stock, source.entity_col)
+    return exclude_loaded(rows, fact, source)
 
 
 def extract_period(df: DataFrame, stock: DataFrame, period: Period, source: WideSource) -> DataFrame:

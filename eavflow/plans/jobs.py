@@ -2,7 +2,8 @@
 
 Each job reads the sources lazily, builds one plan per table it changes, and commits each table
 with a single append, replace or month rewrite, so a failure leaves every table at a complete
-version and re-running the job converges to the state one complete run gives.
+version and re-running the job converges to the state one complete run gives. Jobs that change the
+facts first finish the loads that stopped, so these end as if they had never stopped.
 Counts are taken from the writes themselves (observed metrics), not from re-running plans.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -23,7 +25,7 @@ from eavflow.operators.reshape import cell_arrays, explode_cells, to_facts
 from eavflow.operators.selection import (active_instruments, exclude_loaded, extract_period,
                                          on_loaded_days, pending_candidates, restrict_to_stocks)
 from eavflow.plans.target import DIMENSION, FACT, REGISTRY, Migration
-from eavflow.sources.lake import month_of
+from eavflow.sources.lake import TableChanged, month_of
 from eavflow.spec import Period, WideSource
 
 FACT_COLUMNS = ["instrument_id", "attribute_id", "trade_date", "value"]
@@ -59,14 +61,31 @@ def _observed(df: DataFrame, label: str) -> tuple[DataFrame, Counted]:
 
 # -- registry ------------------------------------------------------------------------------------
 
-def new_attribute_rows(m: Migration) -> DataFrame:
-    return new_attributes(m.registry, describe_columns(m.spark, m.sources()))
+Sources = list[tuple[WideSource, DataFrame]]
 
 
-def sync_attributes(m: Migration) -> int:
+def new_attribute_rows(m: Migration, sources: Sources | None = None) -> DataFrame:
+    return new_attributes(m.registry, describe_columns(m.spark, sources or m.sources()))
+
+
+def _notes_dir(m: Migration) -> str:
+    return f"{m.lake.root}/_new_attributes"
+
+
+def sync_attributes(m: Migration, sources: Sources | None = None) -> int:
     """Register every measure column (prices included) whose name the registry lacks.
-    Returns the number of new attributes; a second run adds none."""
-    return m.lake.append(REGISTRY, new_attribute_rows(m))
+    Returns the number of new attributes; a second run adds none.
+
+    The names are noted with the version of the facts, which tells a later backfill the days that were
+    loaded without them. The note comes first, so a stop between the two loses none.
+    """
+    rows = new_attribute_rows(m, sources)
+    new = rows.collect()  # as many as the sources have columns
+    if not new:
+        return 0
+    note = {"names": sorted({r["name"] for r in new}), "facts": m.lake.state(FACT).version}
+    m.lake.files.create(f"{_notes_dir(m)}/{note['facts']:012d}-{uuid.uuid4().hex[:8]}.json", json.dumps(note))
+    return m.lake.append(REGISTRY, m.spark.createDataFrame(new, rows.schema))
 
 
 # -- dimension -----------------------------------------------------------------------------------
@@ -103,12 +122,22 @@ def pending_facts(m: Migration, fact: DataFrame, sources: list[tuple[WideSource,
     """Facts of every pending row of ``sources``, judged against ``fact``.
 
     The sources' candidate rows are brought to one shape (keys plus an array of rendered cells)
-    and unioned, so the loaded days of the facts are aggregated and anti-joined once for all
-    sources, before the cells are exploded into facts.
+    and unioned, so the loaded days of the facts are anti-joined once for all sources, before the
+    cells are exploded into facts. Rows of other instruments than stocks go before the shuffle.
     """
     rows = _union([cell_arrays(pending_candidates(df, src), src, lookup) for src, df in sources])
-    pending = restrict_to_stocks(exclude_loaded(rows, fact, FACT_KEYS), m.tables.stock)
-    return explode_cells(pending)
+    return explode_cells(exclude_loaded(restrict_to_stocks(rows, m.tables.stock), fact, FACT_KEYS))
+
+
+def append_judged(m: Migration, build: Callable[[DataFrame], DataFrame], tag: str | None = None) -> int:
+    """Append ``build(facts)``, rows chosen by what the facts hold. If another job commits facts meanwhile, or has
+    done so since a stopped attempt wrote its rows, they are chosen and written anew. Returns rows appended."""
+    while True:
+        judged = m.lake.state(FACT)
+        try:
+            return m.lake.append(FACT, build(m.lake.read_state(judged)), tag=tag, judged=judged)
+        except TableChanged:
+            continue
 
 
 @dataclass
@@ -134,7 +163,7 @@ def run_load(m: Migration, load_id: str) -> LoadResult:
     """Run (or finish) a recorded load: sync the registry, then append the facts of every row
     pending against the facts as they stand, in one tagged write. Re-running a load that
     already committed appends nothing; one whose write finished but was not committed is
-    committed without being recomputed."""
+    committed without being recomputed, unless the facts have changed since."""
     rec = json.loads(m.lake.files.read(f"{_journal_dir(m)}/{load_id}.json"))
     added = sync_attributes(m)
     if m.lake.tagged(FACT, load_id):
@@ -142,7 +171,7 @@ def run_load(m: Migration, load_id: str) -> LoadResult:
     else:
         lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
         sources = [m.source(n) for n in rec["sources"]]
-        facts = m.lake.append(FACT, pending_facts(m, m.fact, sources, lookup), tag=load_id)
+        facts = append_judged(m, lambda held: pending_facts(m, held, sources, lookup), tag=load_id)
     m.lake.files.create(f"{_journal_dir(m)}/{load_id}.done", json.dumps({"facts": facts}))
     return LoadResult(load_id, added, facts)
 
@@ -249,6 +278,7 @@ def facts_in_period(m: Migration, period: Period) -> DataFrame:
 def purge_facts(m: Migration, period: Period, scope: str = "period") -> int:
     """Remove the facts of stocks active in the period: only those dated in it, or with
     ``scope='history'`` all of them, as the original system did. Returns facts removed."""
+    resume_loads(m)
     return purge_and_reload(m, period, scope, active_set(m, period), None)[0]
 
 
@@ -258,6 +288,7 @@ def reload_period(m: Migration, period: Period, scope: str = "period") -> dict[s
     are not active plus the migrated ones, in one write too, so readers never miss the active stocks. ``scope='history'`` purges every date of the active stocks, as the
     original system did; the default keeps their dates outside the period, and then only the
     months of the period are read and rewritten."""
+    resume_loads(m)
     added = sync_attributes(m)
     active = active_set(m, period)
     lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
@@ -298,22 +329,24 @@ def run_migration(m: Migration, period: Period | None = None) -> dict[str, int]:
 def compact_facts(m: Migration, period: Period | None = None) -> int:
     """Rewrite the facts of the period's months (all months without one) unchanged, merging the
     many small month segments that frequent appends leave into files of the advisory size."""
+    resume_loads(m)
     months = period_months(period) if period is not None else None
     return m.lake.rewrite_months(FACT, months, lambda df: df)
 
 
 def dedupe_facts(m: Migration) -> int:
     """Rewrite the facts with exact repeats collapsed; a second run changes nothing."""
+    resume_loads(m)
     return m.lake.replace(FACT, m.fact.distinct())
 
 
 def upsert_facts(m: Migration) -> int:
     """Merge instrument_daily stock rows into the facts: keys the source holds get its distinct
     current values, every other fact stays with its repeats. Idempotent."""
+    resume_loads(m)
     sync_attributes(m)
     src, df = m.source("instrument_daily")
-    rows = df.where(F.col(src.entity_col).isNotNull() & F.col(src.date_col).isNotNull())
-    new = to_facts(restrict_to_stocks(rows, m.tables.stock, src.entity_col), src,
+    new = to_facts(stock_rows(m, src, df), src,
                    lookup_dict(m.registry, *(df for _, df in m.sources()))).distinct()
     keys = new.select(F.col("instrument_id").alias("__i"), F.col("attribute_id").alias("__a"),
                       F.col("trade_date").alias("__d")).distinct()
@@ -323,26 +356,43 @@ def upsert_facts(m: Migration) -> int:
     return m.lake.replace(FACT, old.select(*FACT_COLUMNS).unionByName(new))
 
 
+def without_fact(facts: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of ``facts`` whose instrument, attribute and day have no fact in ``held``, whatever its value."""
+    keys = held.select(*[F.col(c).alias(f"__{c}") for c in FACT_COLUMNS[:3]])
+    return facts.join(keys, [F.col(c) == F.col(f"__{c}") for c in FACT_COLUMNS[:3]], "left_anti")
+
+
+def stock_rows(m: Migration, source: WideSource, df: DataFrame) -> DataFrame:
+    """Rows of source stocks that have a date."""
+    return restrict_to_stocks(df.where(F.col(source.entity_col).isNotNull() & F.col(source.date_col).isNotNull()),
+                              m.tables.stock, source.entity_col)
+
+
 def backfill_new_attributes(m: Migration) -> int:
-    """Sync the registry, then append facts of the newly registered measures on days already
-    loaded before this job (days loaded under the other measures). Returns facts appended."""
-    base = m.fact
-    before = m.lake.state(REGISTRY)
+    """Append the facts of measures that were registered after days had been loaded without them, for those days.
+    Returns facts appended.
+
+    It doesn't matter which job registered them, or how long ago. Cells whose instrument, attribute and day have a
+    fact by now are left out, so a second run appends nothing.
+    """
+    resume_loads(m)
     sync_attributes(m)
-    new_ids = {int(r["id"]) for r in m.lake.read_since(REGISTRY, before).select("id").collect()}
     lookup = lookup_dict(m.registry, *(df for _, df in m.sources()))
-    stock = m.tables.stock
-    parts = []
-    for src, df in m.sources():
-        cols = [c for c in src.load_measures(df) if lookup.get(c) in new_ids]
-        if not cols:
+    added = 0
+    for name in m.lake.files.names(_notes_dir(m)):
+        tag = f"backfill-{name.removesuffix('.json')}"
+        if m.lake.tagged(FACT, tag):
             continue
-        rows = on_loaded_days(df.where(F.col(src.entity_col).isNotNull() & F.col(src.date_col).isNotNull()),
-                              base, src)
-        parts.append(to_facts(restrict_to_stocks(rows, stock, src.entity_col), src, lookup, cols))
-    if not parts:
-        return 0
-    return m.lake.append(FACT, _union(parts))
+        note = json.loads(m.lake.files.read(f"{_notes_dir(m)}/{name}"))
+        loaded = m.lake.read_state(m.lake.state_at(FACT, note["facts"]))
+        parts = []
+        for src, df in m.sources():
+            new = [c for c in src.load_measures(df) if c in note["names"]]
+            if new:
+                parts.append(to_facts(on_loaded_days(stock_rows(m, src, df), loaded, src), src, lookup, new))
+        if parts:
+            added += append_judged(m, lambda held: without_fact(_union(parts), held), tag)
+    return added
 
 
 # -- quarantine ----------------------------------------------------------------------------------

@@ -70,11 +70,7 @@ ATTRIBUTE_LOOKUP_SQL = f"WITH {SYNCED_REGISTRY} SELECT name, attribute_id FROM l
 def attribute_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source measure columns whose type family differs from the one registered for the name."""
     t = Tables(spark, tables_dir)
-    registered = reg.registry_dtypes(_synced_registry(spark, t)).withColumnRenamed("dtype", "registered_dtype")
-    cols = _columns(spark, t).withColumnRenamed("dtype", "source_dtype")
-    return (cols.join(F.broadcast(registered), "name")
-                .where(F.col("source_dtype") != F.col("registered_dtype"))
-                .select("source", "name", "source_dtype", "registered_dtype", "attribute_id"))
+    return reg.type_drift(_columns(spark, t), _synced_registry(spark, t))
 
 
 ATTRIBUTE_TYPE_DRIFT_SQL = f"""WITH {SYNCED_REGISTRY},

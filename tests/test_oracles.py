@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from eavflow.queries import catalog, dimension, loading, quality, reports, reshape, selection
+from eavflow.queries import catalog, corrections, dimension, loading, quality, reports, reshape, selection
 from tests.helpers import assert_same_bag, duck
 
-MODULES = [catalog, reshape, selection, dimension, quality, reports, loading]
+MODULES = [catalog, reshape, selection, dimension, quality, reports, loading, corrections]
 
 PAIRS = sorted(
     (mod.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())

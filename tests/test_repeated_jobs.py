@@ -38,12 +38,83 @@ def test_load_again_after_a_stop_then_resume_gives_the_facts_of_one_load(spark,
         jobs.sync_attributes(m)
         source = m.source("instrument_daily")
         pending = jobs.pending_facts(m, m.fact, [source], lookup_dict(m.registry, source[1]))
-        (m.lake.stage if stop == "after the write" else m.lake.append)(FACT, pending, tag=load_id)
+        (m.lake.stage if stop == "after the write" else m.lake.append)(FACT, pending, tag=load_id, judged=m.lake.state(FACT))
     jobs.load_incremental(m, ["instrument_daily"])
     jobs.resume_loads(m)
     assert facts(m) == facts(once) and facts(m)
 
 
+JOBS = {
+    "upsert": jobs.upsert_facts,
+    "dedupe": jobs.dedupe_facts,
+    "compact": jobs.compact_facts,
+    "purge": lambda m: jobs.purge_facts(m, Period("2024-01-03", "2024-01-03")),
+    "reload": lambda m: jobs.reload_period(m, Period("2024-01-03", "2024-01-31")),
+    "run with a period": lambda m: jobs.run_migration(m, Period("2024-01-01", "2024-01-03")),
+    "backfill": jobs.backfill_new_attributes,
+    "load both": lambda m: jobs.load_incremental(m, ["instrument_daily", "stock_daily"]),
+}
+
+
+def stopped_load(m):
+    """Leave a load as it is when it stops between its write and its commit."""
+    load_id = jobs.begin_load(m, ["instrument_daily"])
+    jobs.sync_attributes(m)
+    source, held = m.source("instrument_daily"), m.lake.state(FACT)
+    pending = jobs.pending_facts(m, m.lake.read_state(held), [source], lookup_dict(m.registry, source[1]))
+    m.lake.stage(FACT, pending, tag=load_id, judged=held)
+    return load_id
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_another_job_between_a_stop_and_the_resume_doubles_nothing(spark, job):
+    once, m = migration(spark), migration(spark)
+    jobs.load_incremental(once, ["instrument_daily"])
+    stopped_load(m)
+    for x in (once, m):
+        JOBS[job](x)
+    jobs.resume_loads(m)
+    assert facts(m) == facts(once) and facts(m)
+
+
+def test_rows_judged_against_older_facts_are_written_anew(spark):
+    m = migration(spark)
+    load_id = stopped_load(m)
+    m.lake.append(FACT, spark.createDataFrame([(1, 1, DAY, "9")], m.fact.schema))  # a stream loads a day meanwhile
+    jobs.run_load(m, load_id)
+    assert [f for f in facts(m) if f[0] == 1 and f[2] == DAY] == [(1, 1, DAY, "9")]
+    assert {(f[0], f[2]) for f in facts(m)} == {(r[0], r[1]) for r in DAILY}
+
+
+def test_a_commit_during_a_load_makes_it_judge_again(spark, monkeypatch):
+    m = migration(spark)
+    write, late = m.lake._write_segment, [(2, 1, DAY, "9")]
+
+    def write_slowly(name, df, label, judged=None):
+        out = write(name, df, label, judged)
+        if judged and late:
+            m.lake.append(FACT, spark.createDataFrame([late.pop()], m.fact.schema))
+        return out
+
+    monkeypatch.setattr(m.lake, "_write_segment", write_slowly)
+    jobs.load_incremental(m, ["instrument_daily"])
+    assert [f for f in facts(m) if f[0] == 2 and f[2] == DAY] == [(2, 1, DAY, "9")]
+    assert {(f[0], f[2]) for f in facts(m)} == {(r[0], r[1]) for r in DAILY}
+
+
+def test_backfill_fills_what_an_earlier_job_registered_and_repeats_nothing(spark):
+    tables = write_tables(spark, {
+        "stock": (STOCKS, None), "instrument_daily": (DAILY, None), "attribute_registry": ([(1, "open_price", "decimal")], None),
+        "fact": ([(1, 1, DAY, "1.00"), (2, 1, DAY, "1.00")], None)})
+    m = open_migration(spark, tables, new_folder(spark, "backfill"), tables)
+    jobs.load_incremental(m, ["instrument_daily"])  # registers the others and loads the later days with them
+    before = facts(m)
+    assert jobs.backfill_new_attributes(m) == 8  # four measures on the day of two stocks
+    assert jobs.backfill_new_attributes(m) == 0
+    added = [f for f in facts(m) if f not in before]
+    assert len(added) == 8 and {f[2] for f in added} == {DAY}
+
+
 def test_append_during_a_rewrite_stays(spark, monkeypatch):
     m = migration(spark)
     jobs.load_incremental(m, ["instrument_daily"])
