@@ -5,9 +5,9 @@ fragments. Documents whose n-grams overlap are found, and their overlap is count
 fragment; the sum of a pair's partial overlaps decides.
 
 1. Every document becomes its set of n-grams. Equal sets go on as one.
-2. A task for each fragment counts how many sets hold each n-gram. Only n-grams that two sets share
-   can add to an overlap, so all others are dropped there. What is left returns to its set, which
-   goes on only if it shares enough of its n-grams to be similar to anything.
+2. A task for each part of the order counts how many sets hold each n-gram. Only n-grams that two sets
+   share can add to an overlap, so all others are dropped there. What is left returns to the block of texts
+   it came from. A set goes on only if it shares enough of its n-grams to be similar to anything.
 3. Two similar sets share one of the first few of their n-grams in the global order. Each set is
    compared with one leader of those that hold such an n-gram too. Only sets that this leaves in
    different components, and whose overlaps with the leader allow it, are compared with each other. A large group of copies thus
@@ -102,40 +102,89 @@ def _fragments(words: int, parts: int, frequent: np.ndarray):
             heads = np.stack([ids[kept][owner[runs]], sizes[owner[runs]]], axis=1)
             to = [*cuts[1:], len(runs)]
             at = [*runs, len(part)]
+            with np.errstate(over="ignore"):
+                block = int(mix(mix(ids[kept].view(np.uint64)).sum(keepdims=True))[0] >> np.uint64(1))
             yield pa.record_batch({
-                "part": pa.array(part[runs][cuts], pa.int32()),
+                "block": pa.array(np.full(len(cuts), block)), "part": pa.array(part[runs][cuts], pa.int32()),
                 "heads": pa.array([heads[a:b].tobytes() for a, b in zip(cuts, to)], pa.binary()),
                 "lengths": pa.array([lengths[a:b].tobytes() for a, b in zip(cuts, to)], pa.binary()),
                 "grams": pa.array([grams[at[a]:at[b]].tobytes() for a, b in zip(cuts, to)], pa.binary())})
     return run
 
 
+_PACKED = "block long, part int, heads binary, lengths binary, grams binary"
+
+
+def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
+
+
 def _shared(parts: int):
-    """One fragment of all sets: the n-grams that at least two sets hold, with the number of sets."""
+    """One part of all sets: the n-grams that at least two sets hold, with the number of sets. A row for each block
+    that asked, so there are never more than came in. Of equal sets in several blocks, one block's stays."""
     def run(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
         part = table.column("part")[0].as_py()
-        heads, lengths, grams = read("heads", np.int64).reshape(-1, 2), read("lengths", np.int32), read("grams", np.uint64)
-        row = np.repeat(np.arange(len(heads)), lengths)
-        order = np.lexsort((heads[row, 0], grams))
+        heads, lengths, grams = _unpacked(table, "heads", np.int64).reshape(-1, 2), _unpacked(table, "lengths", np.int32), _unpacked(table, "grams", np.uint64)
+        block = np.repeat(table.column("block").to_numpy(), [len(x.as_py()) // 16 for x in table.column("heads")])
+        by_set = np.lexsort((block, heads[:, 0]))  # from here on, heads are in the order of their sets
+        of = np.empty(len(heads), np.int64)
+        of[by_set] = np.arange(len(heads))
+        row, heads, block = np.repeat(of, lengths), heads[by_set], block[by_set]
+        order = np.lexsort((row, grams))
         grams, row = grams[order], row[order]
         first = np.ones(len(grams), bool)
-        first[1:] = (np.diff(grams) != 0) | (np.diff(heads[row, 0]) != 0)  # an equal set of another block
+        first[1:] = (np.diff(grams) != 0) | (np.diff(heads[row, 0]) != 0)
         grams, row = grams[first], row[first]
         start = np.flatnonzero(np.diff(grams, prepend=~grams[:1]) != 0)
         sets = np.repeat(np.diff(start, append=len(grams)), np.diff(start, append=len(grams)))
         if part >= parts:
             sets = np.full(len(grams), _ALWAYS)
-        grams, row, sets = grams[sets > 1], row[sets > 1], sets[sets > 1]
-        order = np.argsort(heads[row, 0], kind="stable")
+        grams, row, sets = grams[sets > 1], row[sets > 1], sets[sets > 1].astype(np.int32)
+        order = np.lexsort((row, block[row]))
         grams, row, sets = grams[order], row[order], sets[order]
-        cuts = np.flatnonzero(np.diff(heads[row, 0], prepend=-1) != 0)
-        offsets = pa.array([*cuts, len(row)], pa.int32())
+        runs = np.flatnonzero(np.diff(row, prepend=-1))
+        lengths = np.diff(runs, append=len(row)).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(block[row[runs]], prepend=-1))
+        to, at = [*cuts[1:], len(runs)], [*runs, len(row)]
+        packed = lambda x, a, b: pa.array([x[i:j].tobytes() for i, j in zip(a, b)], pa.binary())
+        starts, ends = [at[i] for i in cuts], [at[i] for i in to]
+        return pa.table({
+            "block": pa.array(block[row[runs[cuts]]], pa.int64()), "part": pa.array(np.full(len(cuts), part), pa.int32()),
+            "heads": packed(heads[row[runs]], cuts, to), "lengths": packed(lengths, cuts, to),
+            "grams": packed(grams, starts, ends), "sets": packed(sets, starts, ends)})
+    return run
+
+
+def _returned(parts: int, percent: int):
+    """The sets of one block that share enough of their n-grams to be similar to anything: ``first``, those by which similar
+    sets find each other, from the rarest on, and ``cut``, all shared ones by fragment, however many parts they were counted in."""
+    def run(table: pa.Table) -> pa.Table:
+        heads, lengths = _unpacked(table, "heads", np.int64).reshape(-1, 2), _unpacked(table, "lengths", np.int32)
+        grams, sets = _unpacked(table, "grams", np.int64), _unpacked(table, "sets", np.int32)
+        part = np.repeat(table.column("part").to_numpy(), [len(x.as_py()) // 8 for x in table.column("grams")])
+        fragment = np.where(part < parts, part.astype(np.int64) * FRAGMENTS // parts, FRAGMENTS)
+        head = np.repeat(np.arange(len(heads)), lengths)
+        order = np.lexsort((grams, sets, heads[head, 0]))
+        ids = heads[head[order], 0]
+        start = np.flatnonzero(np.diff(ids, prepend=-1))
+        shared, n = np.diff(start, append=len(ids)), heads[head[order[start]], 1]
+        enough = shared * 100 >= n * percent
+        order = order[np.repeat(enough, shared)]
+        ids, shared, n = ids[start[enough]], shared[enough], n[enough]
+        few = shared + 1 + -n * percent // 100
+        owner = np.repeat(np.arange(len(ids)), shared)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(shared) - shared, shared)
+        by_fragment = np.lexsort((fragment[order], owner))
+        kind, of = fragment[order][by_fragment], owner[by_fragment]
+        runs = np.flatnonzero((np.diff(kind, prepend=-1) != 0) | (np.diff(of, prepend=-1) != 0))
+        offsets = lambda x: pa.array(np.concatenate([[0], np.cumsum(x)]), pa.int32())
+        cut = pa.StructArray.from_arrays([
+            pa.array(kind[runs], pa.int32()), pa.ListArray.from_arrays(pa.array([*runs, len(of)], pa.int32()), pa.array(grams[order][by_fragment]))],
+            ["fragment", "grams"])
         return pa.table({
-            "set_id": heads[row[cuts], 0], "n": heads[row[cuts], 1],
-            "fragment": pa.array(np.full(len(cuts), part * FRAGMENTS // parts if part < parts else FRAGMENTS), pa.int32()),
-            "sets": pa.ListArray.from_arrays(offsets, pa.array(sets, pa.int32())),
-            "grams": pa.ListArray.from_arrays(offsets, pa.array(grams.view(np.int64)))})
+            "set_id": pa.array(ids, pa.int64()), "n": pa.array(n, pa.int64()), "shared": pa.array(shared, pa.int64()),
+            "first": pa.ListArray.from_arrays(offsets(few), pa.array(grams[order][place < few[owner]])),
+            "cut": pa.ListArray.from_arrays(offsets(np.bincount(of[runs], minlength=len(ids))), cut)})
     return run
 
 
@@ -177,21 +226,12 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         _profiles(words), "doc_id long, n_shingles long, set_id long, grams array<long>, counts array<long>"), "profiles")
     parts = parts_for(docs, "text", PART_BYTES)
     sets = saved(
-        docs.select("text").mapInArrow(_fragments(words, parts, _frequent(profiles)),
-                                       "part int, heads binary, lengths binary, grams binary")
-        .groupBy("part").applyInArrow(_shared(parts), "set_id long, n long, fragment int, sets array<int>, grams array<long>")
-        .groupBy("set_id", "n").agg(F.collect_list(F.struct("fragment", "sets", "grams")).alias("of"),
-                                    F.sum(F.size("grams")).alias("shared"))
-        .where(F.col("shared") * 100 >= F.col("n") * percent), "shared")
-    # A set's n-grams in each of the FRAGMENTS, however many parts they were counted in.
-    cut = F.transform(F.sequence(F.lit(0), F.lit(FRAGMENTS)), lambda k: F.struct(k.alias("fragment"), F.flatten(
-        F.transform(F.filter("of", lambda x: x["fragment"] == k), lambda x: x["grams"])).alias("grams")))
-    fragments = saved(sets.select("set_id", "n", F.explode(F.filter(cut, lambda x: F.size(x["grams"]) > 0)).alias("x"))
-                      .select("set_id", "n", "x.fragment", "x.grams"), "fragments")
-    ordered = F.array_sort(F.flatten(F.transform("of", lambda x: F.arrays_zip(x["sets"], x["grams"]))))
-    least = F.ceil(F.col("n") * percent / 100).cast("int")
-    first = saved(sets.select("set_id", "n", "shared", F.explode(F.slice(ordered, 1, F.col("shared").cast("int") - least + 1)).alias("x"))
-                  .select("set_id", "n", "shared", F.col("x.grams").alias("gram")), "first")
+        docs.select("text").mapInArrow(_fragments(words, parts, _frequent(profiles)), _PACKED)
+        .groupBy("part").applyInArrow(_shared(parts), f"{_PACKED}, sets binary")
+        .groupBy("block").applyInArrow(_returned(parts, percent),
+                                       "set_id long, n long, shared long, first array<long>, cut array<struct<fragment:int,grams:array<long>>>"), "shared")
+    fragments = saved(sets.select("set_id", "n", F.inline("cut")), "fragments")
+    first = saved(sets.select("set_id", "n", "shared", F.explode("first").alias("gram")), "first")
 
     possible = _similar(F.least("shared", "most"), F.col("n"), F.col("m"), percent)
     compared = saved(_overlaps(_led(first, possible), fragments, beside=True), "compared")
