@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eavflow.plans import audit, corrections, jobs
 from eavflow.plans.target import FACT, Migration
-from eavflow.queries.loading import (_ACTIVE, _IN_PERIOD, _PENDING_BOTH, _RELOADED, PERIOD_END, PERIOD_START,
+from eavflow.queries import quality
+from eavflow.queries.catalog import ATTRIBUTE_TYPE_DRIFT_SQL
+from eavflow.queries.dimension import DIMENSION_CHANGES_SQL
+from eavflow.queries.loading import (_ACTIVE, _IN_PERIOD, _PENDING_BOTH, _RELOADED, MIGRATE_DIMENSION_SQL, PERIOD_END, PERIOD_START,
                                      PURGE_FACTS_PERIOD_SQL, QUARANTINE_DAILY_ROWS_SQL, fresh_migration)
 from eavflow.queries.sqltext import (INSTRUMENT_DAILY_CELLS, PENDING_INSTRUMENT_DAILY, PENDING_STOCK_DAILY, STOCK_DAILY_CELLS,
                                      SYNCED_REGISTRY, facts_of)
@@ -106,6 +111,38 @@ def audit_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit(m)
 
 
+_SOURCE_FACTS = " UNION ALL ".join(
+    facts_of(f"SELECT * FROM {t} WHERE instrument_id IN (SELECT id FROM stock)", c)
+    for t, c in (("instrument_daily", INSTRUMENT_DAILY_CELLS), ("stock_daily", STOCK_DAILY_CELLS)))
+_CHECKS = {
+    "find_pending_instrument_daily": PENDING_INSTRUMENT_DAILY,
+    "find_pending_stock_daily": PENDING_STOCK_DAILY,
+    "duplicate_facts": quality.DUPLICATE_FACTS_SQL,
+    "orphan_facts": quality.ORPHAN_FACTS_SQL,
+    "invalid_fact_values": quality.INVALID_FACT_VALUES_SQL,
+    "attribute_type_drift": ATTRIBUTE_TYPE_DRIFT_SQL,
+    "dimension_changes": DIMENSION_CHANGES_SQL,
+    "missing_facts": "SELECT * FROM source_facts EXCEPT SELECT * FROM fact",
+    "stale_facts": f"SELECT DISTINCT * FROM fact f WHERE EXISTS (SELECT 1 FROM source_facts x WHERE {_SAME_CELL}) "
+                   f"AND NOT EXISTS (SELECT 1 FROM source_facts x WHERE {_SAME_CELL} AND x.value = f.value)",
+}
+
+
+def _migrated(sql: str) -> str:
+    """``sql`` over the target tables as a migration leaves them."""
+    for table, after in (("fact", "migrated"), ("attribute_registry", "registry"), ("stock_dim", "dimension")):
+        sql = re.sub(rf"\b(FROM|JOIN) {table}\b", rf"\1 {after}", sql)
+    return sql
+
+
+AUDIT_MIGRATION_SQL = f"""WITH {SYNCED_REGISTRY}, migrated AS (SELECT * FROM fact UNION ALL {_PENDING_BOTH}),
+dimension AS (SELECT * FROM stock_dim UNION ALL {MIGRATE_DIMENSION_SQL}),
+source_facts AS (SELECT DISTINCT * FROM ({_SOURCE_FACTS}))
+SELECT check_name, failures, failures = 0 AS passed FROM (""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, (SELECT COUNT(*) FROM ({sql if name == 'attribute_type_drift' else _migrated(sql)})) AS failures"
+    for name, sql in _CHECKS.items()) + ")"
+
+
 def quarantined_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and reason, the rows set aside and the rows that loads skipped."""
     return audit.quarantined_load_report(fresh_migration(spark, tables_dir, "quarantined-loads"))

@@ -62,3 +62,16 @@ def test_period_purge_without_broadcast_keeps_other_dates(spark):
     a = jobs.surviving_facts(m.fact, small, period, "period")
     b = jobs.surviving_facts(m.fact, big, period, "period")
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_other_instruments_go_before_the_pending_shuffle(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            selection.find_pending_instrument_daily(spark, folder()).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    p = buf.getvalue()  # from the result down to the scans
+    assert p.index("LeftAnti") < p.index("Exchange hashpartitioning(instrument_id") < p.index("BroadcastHashJoin") < p.index("instrument_daily.parquet")
