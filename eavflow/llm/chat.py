@@ -82,8 +82,9 @@ def read_back(texts: DataFrame) -> DataFrame:
     """What ``formatted`` and ``loss`` of the rows of ``texts`` say: number of turns, digests of the turns
     (role, line feed, text, line feed each) and of the learned text, and lengths in code points."""
     pieces = F.filter(F.split("formatted", END, -1), lambda p: p != "")
-    turn = lambda p: F.concat(unescaped(F.substring_index(F.substring(p, F.lit(3), F.length(p)), "|>", 1)), F.lit("\n"),
-                              unescaped(F.substring(p, F.instr(p, "|>") + 2, F.length(p))), F.lit("\n"))
+    marked = lambda p: F.substring(p, F.lit(3), F.length(p))  # a role may begin like the end of its mark
+    turn = lambda p: F.concat(unescaped(F.substring_index(marked(p), "|>", 1)), F.lit("\n"),
+                              unescaped(F.substring(p, F.instr(marked(p), "|>") + 4, F.length(p))), F.lit("\n"))
     learned = F.array_join(F.transform("loss", lambda s: unescaped(F.substring("formatted", s["start"], s["length"]))), "")
     return texts.select("conv_id", pieces.alias("pieces"), "formatted", learned.alias("learned")).select(
         "conv_id", F.size("pieces").cast("long").alias("n_turns"),

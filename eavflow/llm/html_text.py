@@ -53,7 +53,8 @@ _IN_HEAD = set("base link meta noscript script style template title".split())
 def blocks_of(html: str) -> tuple[list[str], bool]:
     """The text blocks of a page outside dropped elements, and whether they come from an article or main element.
 
-    An element that holds the article or main element is never dropped. Elements end where HTML ends them: with their
+    An element that holds the article or main element is not dropped, unless another one stands outside all dropped elements:
+    then those within are comments or teasers. Elements end where HTML ends them: with their
     own end tag, that of an element around them, or a start tag that they can't hold.
     """
     pieces: list[tuple[str | None, int, bool]] = []  # text, or None between blocks; the dropped element around it; in an article
@@ -116,6 +117,8 @@ def blocks_of(html: str) -> tuple[list[str], bool]:
         stack.append((name, dropped, main))
         n_open[name] += 1
 
+    if 0 in mains:
+        spared[1:] = [False] * (len(spared) - 1)
     gone = [False]
     for outer, holds in zip(around[1:], spared[1:]):
         gone.append(gone[outer] or not holds)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eavflow.llm.tables import saved
+from eavflow.llm.tables import document_key, saved
 from eavflow.llm.words import Texts, blocks, mix, whole_windows, windows
 
 LEAST_WORDS = 20
@@ -27,7 +27,7 @@ LEAST_KEPT = 0.5
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _LETTER = (np.arange(256) & 0xC0) != 0x80  # the first byte of a code point
-_MEASURES = "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_MEASURES = "doc_id long, document string, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
 def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +78,7 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = pa.array(at, pa.int32())
         count = lambda x: pa.array(x, pa.int64())
         yield pa.record_batch({
-            "doc_id": rows.column("doc_id"), "host": rows.column("host"), "n_words": count(np.diff(texts.first)),
+            "doc_id": rows.column("doc_id"), "document": rows.column("document"), "host": rows.column("host"), "n_words": count(np.diff(texts.first)),
             "word_chars": count(np.diff(chars[texts.first])), "n_symbols": count(texts.count(_SYMBOL[texts.data])),
             "n_dup_lines": count(np.bincount(owner[again], minlength=len(texts))),
             "n_repeat_words": count(repeated_words(texts)),
@@ -89,12 +89,12 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def judged(docs: DataFrame, host: str = "source") -> DataFrame:
     """The measures of every row of ``docs`` (doc_id, text and the column ``host``), ``base_failed``, ``kept``,
-    ``boilerplate_words`` and ``boilerplate``: the keys of the lines to remove, for ``cleaned``.
+    ``boilerplate_words``, and for ``cleaned`` ``boilerplate`` (the keys of the lines to remove) and ``document`` (what to find the row by).
 
     Lines count by the number of different texts of a host that hold them, so exact copies of one text
     make none of its lines boilerplate. A null text has no words and fails; a null host is a host of its own.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(host).cast("string").alias("host"),
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("document"), F.col(host).cast("string").alias("host"),
                        F.col("text").cast("string").alias("text"))
     rows = saved(rows.mapInArrow(_measures, f"{_MEASURES}, text_key long, lines array<long>, words array<long>"), "lines")
     texts = rows.select("host", "text_key", F.array_distinct(F.arrays_zip("lines", "words")).alias("lines")).dropDuplicates(["host", "text_key"])
@@ -114,7 +114,7 @@ def judged(docs: DataFrame, host: str = "source") -> DataFrame:
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                     (~failed & (F.coalesce("lost", F.lit(0)) <= F.col("n_words") * (1 - LEAST_KEPT))).alias("kept"),
                     F.coalesce("lost", F.lit(0)).alias("boilerplate_words"),
-                    F.coalesce("boilerplate", F.array().cast("array<long>")).alias("boilerplate")))
+                    F.coalesce("boilerplate", F.array().cast("array<long>")).alias("boilerplate"), "document"))
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +135,6 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def cleaned(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """doc_id and ``text`` without boilerplate lines, for the documents that ``verdicts`` keeps; the rest is gone."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("_id"), "boilerplate").dropDuplicates(["_id"])
-    rows = docs.select("doc_id", "text").join(kept, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "boilerplate")
-    return rows.mapInArrow(_without_lines, "doc_id long, text string")
+    kept = verdicts.where("kept").select("document", "boilerplate").dropDuplicates(["document"])
+    rows = docs.select("doc_id", "text", document_key().alias("_document")).join(kept, F.col("_document") == F.col("document"))
+    return rows.select("doc_id", "text", "boilerplate").mapInArrow(_without_lines, "doc_id long, text string")

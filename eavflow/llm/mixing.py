@@ -40,19 +40,23 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
                     F.least("limit", F.coalesce(F.col("weight") * F.col("final"), F.col("limit"))).alias("target")))
 
 
+def _key() -> Column:
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+
+
 def mix(docs: DataFrame, key: Column | None = None, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
         most: float = MOST_EPOCHS) -> DataFrame:
     """``docs`` (doc_id, source, text and any others) with ``size`` (words; null text: 0), ``source_size``,
     ``target`` and ``taken``: how many of its words the mix takes, repeats counted.
 
-    Documents are taken whole in the order of a random key, a hash of doc_id, until the next one would
+    Documents are taken whole in the order of a random key, a hash of doc_id or else of the text, until the next one would
     pass the source's target; of that one the mix takes the words that are missing. A target above the
     source's size takes all its documents once and starts again. The same rows give the same mix.
     Rows with the same key and size share one place; a null source is a source of its own.
     """
     clash = {"size", "source_size", "target", "taken"} & {c.lower() for c in docs.columns}
     docs = docs.drop(*clash)
-    key = F.xxhash64("doc_id") if key is None else key
+    key = _key() if key is None else key
     return docs.withColumns({"size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "_key": key}
                             ).transform(lambda sized: _taken(sized, weights, share, most))
 
@@ -78,5 +82,5 @@ def _taken(sized: DataFrame, weights: tuple[float, ...], share: float, most: flo
 def mixed_sizes(docs: DataFrame) -> DataFrame:
     """The mix of ``docs`` without their texts: doc_id, source, size, source_size, target, taken."""
     sizes = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                              .cast("long").alias("size"), F.xxhash64("doc_id").alias("_key")), "sizes")
+                              .cast("long").alias("size"), _key().alias("_key")), "sizes")
     return _taken(sizes, WEIGHTS, SHARE, MOST_EPOCHS)

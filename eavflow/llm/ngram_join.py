@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eavflow.llm.components import components
-from eavflow.llm.tables import parts_for, saved
+from eavflow.llm.tables import document_key, parts_for, saved
 from eavflow.llm.words import Texts, blocks, mix, shingle_sets
 
 WORDS = 5
@@ -58,7 +58,7 @@ def _profiles(words: int):
             counts = list(lists)
             lists[0], counts[0] = grams[often].view(np.int64), n[often]
             yield pa.record_batch({
-                "doc_id": rows.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "doc_id": rows.column("doc_id"), "key": rows.column("key"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array(ids, pa.int64(), mask=ids == 0),
                 "grams": pa.array(lists, pa.list_(pa.int64())), "counts": pa.array(counts, pa.list_(pa.int64()))})
     return run
@@ -213,17 +213,12 @@ def _led(first: DataFrame, possible: Column) -> DataFrame:
             .groupBy(F.col("set_id").alias("a")).agg(F.min(F.struct("rank", "b"))["b"].alias("b")))
 
 
-def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
-
-    Two documents link if their n-gram sets have a Jaccard similarity of ``percent`` or more;
-    ``component_id`` is the smallest doc_id that links lead to. A text shorter than ``words`` is one
-    n-gram. A text without words, or null, links with nothing. Repeated rows are documents of their
-    own, equal to each other. A null doc_id is never a component's id unless it stands alone.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``key`` (as ``document_key`` gives it), ``n_shingles`` and ``class`` of every row; the classes are the
+    components that links make, null for texts without words."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("key"), F.col("text").cast("string").alias("text"))
     profiles = saved(docs.mapInArrow(
-        _profiles(words), "doc_id long, n_shingles long, set_id long, grams array<long>, counts array<long>"), "profiles")
+        _profiles(words), "doc_id long, key string, n_shingles long, set_id long, grams array<long>, counts array<long>"), "profiles")
     parts = parts_for(docs, "text", PART_BYTES)
     sets = saved(
         docs.select("text").mapInArrow(_fragments(words, parts, _frequent(profiles)), _PACKED)
@@ -267,20 +262,32 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     late = _overlaps(rest, fragments).where(_similar(F.col("overlap"), F.col("n"), F.col("m"), percent)).select("a", "b")
     found = components(links.union(late))
 
-    grouped = saved(profiles.join(found, profiles.set_id == found.node, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("class")), "classes")
+    return saved(profiles.join(found, profiles.set_id == found.node, "left").select(
+        "doc_id", "key", "n_shingles", F.coalesce("component", "set_id").alias("class")), "classes")
+
+
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
+
+    Two documents link if their n-gram sets have a Jaccard similarity of ``percent`` or more;
+    ``component_id`` is the smallest doc_id that links lead to. A text shorter than ``words`` is one
+    n-gram. A text without words, or null, links with nothing. Repeated rows are documents of their
+    own, equal to each other. A null doc_id is never a component's id unless it stands alone.
+    """
+    grouped = _classes(docs, words, percent)
     smallest = grouped.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest.withColumnRenamed("class", "key"), F.col("class") == F.col("key"), "left").select(
+    return grouped.join(smallest.withColumnRenamed("class", "of"), F.col("class") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id, or without any if none has one.
 
-    Rows that repeat a doc_id count as one document. Of the rows without a doc_id only equal texts go.
+    Rows that repeat a doc_id and its text count as one document, different texts with one doc_id as several.
     """
-    groups = near_duplicates(docs, words, percent)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    without_id = F.when(F.col("doc_id").isNull(), F.col("text"))
-    return (docs.join(gone, "doc_id", "left_anti").withColumn("_text_without_id", without_id)
-            .dropDuplicates(["doc_id", "_text_without_id"]).drop("_text_without_id"))
+    grouped = _classes(docs, words, percent).where("class is not null")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = grouped.groupBy(F.col("class").alias("of")).agg(F.min(order)["key"].alias("kept"))
+    gone = grouped.join(kept, F.col("class") == F.col("of")).where("key != kept").select(F.col("key").alias("_gone")).distinct()
+    return (docs.withColumn("_key", document_key()).join(gone, F.col("_key") == F.col("_gone"), "left_anti")
+            .dropDuplicates(["_key"]).drop("_key"))

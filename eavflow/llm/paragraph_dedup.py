@@ -69,9 +69,12 @@ def _contents(shingles: np.ndarray, at: np.ndarray, n: np.ndarray) -> np.ndarray
     return ((mix(np.add.reduceat(mix(shingles.astype(np.uint64)), at) + n.astype(np.uint64)) >> np.uint64(2)) + np.uint64(1)).astype(np.int64)
 
 
-def _document() -> tuple[Column, Column]:
-    """Whether a row lacks a doc_id, and its doc_id or else a hash of its text."""
-    return F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
+#: What a document is known by: whether it lacks a doc_id, its doc_id, and a hash of its text.
+_DOCUMENT = ["unnamed", "doc_id", "text_key"]
+
+
+def _document() -> list[Column]:
+    return [F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64(F.col("text").cast("string"))]
 
 
 def _posted(parts: int):
@@ -85,11 +88,11 @@ def _posted(parts: int):
             owner = texts.text_of_word[start]
             shingles, n = _shingles(texts, start)
             at = np.cumsum(n) - n
-            ids, unnamed = [rows.column(c).cast(pa.int64()).to_numpy() for c in ("doc_id", "unnamed")]
-            heads = np.stack([ids[owner], unnamed[owner] << 62 | (start - texts.first[owner]) << 24 | np.minimum(np.diff(start, append=len(texts.start)), (1 << 24) - 1)], axis=1)
+            ids, unnamed, keys = [rows.column(c).cast(pa.int64()).to_numpy() for c in ("doc_id", "unnamed", "text_key")]
+            heads = np.stack([ids[owner], unnamed[owner] << 62 | (start - texts.first[owner]) << 24 | np.minimum(np.diff(start, append=len(texts.start)), (1 << 24) - 1), keys[owner]], axis=1)
             _, first, same, copies = np.unique(_contents(shingles, at, n), return_index=True, return_inverse=True, return_counts=True)
             known = np.flatnonzero(copies[same] > 1)
-            spread = mix(heads[:, 0].astype(np.uint64) + heads[:, 1].astype(np.uint64))
+            spread = mix(heads.astype(np.uint64).sum(axis=1))
             for band in range(BANDS + 1):
                 key, chosen = (_minima(shingles, at, band), first) if band < BANDS else (spread, known)
                 if not len(chosen):
@@ -164,7 +167,7 @@ def _matched(parts: int):
     def run(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in table.column(name)), kind)
         band = table.column("part")[0].as_py() // parts
-        heads, n, shingles = read("heads", np.int64).reshape(-1, 2), read("lengths", np.int32).astype(np.int64), read("shingles", np.uint32)
+        heads, n, shingles = read("heads", np.int64).reshape(-1, 3), read("lengths", np.int32).astype(np.int64), read("shingles", np.uint32)
         at = np.cumsum(n) - n
         content = _contents(shingles, at, n)
         rows, like = np.arange(len(n)), content
@@ -178,30 +181,29 @@ def _matched(parts: int):
             a, b, equal = several[a], several[b], np.flatnonzero(copies[same] > 1)
             rows, like = np.concatenate([equal, a, b]), np.concatenate([content[equal], content[b], content[b]])
         return pa.table({
-            "unnamed": heads[rows, 1] >> 62 > 0, "doc_id": heads[rows, 0], "at": heads[rows, 1] >> 24 & (1 << 38) - 1, "words": heads[rows, 1] & (1 << 24) - 1, "content": content[rows],
+            "unnamed": heads[rows, 1] >> 62 > 0, "doc_id": heads[rows, 0], "text_key": heads[rows, 2], "at": heads[rows, 1] >> 24 & (1 << 38) - 1, "words": heads[rows, 1] & (1 << 24) - 1, "content": content[rows],
             "like": like})
     return run
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """What ``shared_passages`` returns, with ``unnamed`` and doc_id as ``_document`` gives them."""
-    unnamed, doc_id = _document()
-    docs = docs.select(unnamed.alias("unnamed"), doc_id.alias("doc_id"), F.col("text").cast("string").alias("text"))
+    """What ``shared_passages`` returns, with the columns of _DOCUMENT for doc_id."""
+    docs = docs.select(*[c.alias(name) for c, name in zip(_document(), _DOCUMENT)], F.col("text").cast("string").alias("text"))
     parts = parts_for(docs, "text", PART_BYTES)
     found = saved(docs.mapInArrow(_posted(parts), "part int, heads binary, lengths binary, shingles binary")
-                  .groupBy("part").applyInArrow(_matched(parts), "unnamed boolean, doc_id long, at long, words long, content long, like long"), "paragraphs")
+                  .groupBy("part").applyInArrow(_matched(parts), "unnamed boolean, doc_id long, text_key long, at long, words long, content long, like long"), "paragraphs")
     groups = components(found.select("content", "like").where("content != like"), "content", "like")
-    copies = saved(found.groupBy("unnamed", "doc_id", "at", "content").agg(F.max("words").alias("words"))
+    copies = saved(found.groupBy(*_DOCUMENT, "at", "content").agg(F.max("words").alias("words"))
                    .join(groups, F.col("content") == F.col("node"), "left")
-                   .select("unnamed", "doc_id", "at", "words", F.coalesce("component", "content").alias("group")), "copies")
-    firsts = (copies.groupBy("group").agg(F.min(F.struct("unnamed", "doc_id", "at")).alias("kept"), F.max(F.struct("unnamed", "doc_id")).alias("last"))
-              .where(F.struct("kept.unnamed", "kept.doc_id") != F.col("last")).select((-F.col("group")).alias("key"), "kept"))
-    gone = copies.join(firsts, -F.col("group") == F.col("key")).where(F.struct("unnamed", "doc_id", "at") != F.col("kept"))
-    in_order = Window.partitionBy("unnamed", "doc_id").orderBy("at")
+                   .select(*_DOCUMENT, "at", "words", F.coalesce("component", "content").alias("group")), "copies")
+    firsts = (copies.groupBy("group").agg(F.min(F.struct(*_DOCUMENT, "at")).alias("kept"), F.max(F.struct(*_DOCUMENT)).alias("last"))
+              .where(F.struct(*[f"kept.{c}" for c in _DOCUMENT]) != F.col("last")).select((-F.col("group")).alias("key"), "kept"))
+    gone = copies.join(firsts, -F.col("group") == F.col("key")).where(F.struct(*_DOCUMENT, "at") != F.col("kept"))
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("at")
     begins = F.coalesce(F.lag(F.col("at") + F.col("words")).over(in_order) != F.col("at"), F.lit(True))
     return (gone.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order))
-            .groupBy("unnamed", "doc_id", "passage").agg(F.min("at").alias("start_word"), F.sum("words").alias("n_words"),
-                                                         F.min(F.when(~F.col("kept.unnamed"), F.col("kept.doc_id"))).alias("kept_doc_id"))
+            .groupBy(*_DOCUMENT, "passage").agg(F.min("at").alias("start_word"), F.sum("words").alias("n_words"),
+                                                F.min(F.when(~F.col("kept.unnamed"), F.col("kept.doc_id"))).alias("kept_doc_id"))
             .where(F.col("n_words") >= PASSAGE_WORDS).drop("passage"))
 
 
@@ -211,8 +213,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
 
     Of a paragraph's similar copies the first one, by doc_id and position, stays; kept_doc_id is the smallest doc_id
     where a part of the passage stays. Copies within a single document stay. Positions count words from 0. Texts that
-    are null or empty hold no passages. Rows that repeat a doc_id count as one document, and so do equal texts without
-    a doc_id; these come after all others.
+    are null or empty hold no passages. Rows that repeat a doc_id and its text count as one document, different texts
+    with one doc_id as several. Documents without a doc_id come after all others.
     """
     return _passages(docs).select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "start_word", "n_words", "kept_doc_id")
 
@@ -235,8 +237,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def without_shared_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with each shared passage left in one document only. Texts without one stay as they are."""
-    spans = (_passages(docs).groupBy(F.col("unnamed").alias("_unnamed"), F.col("doc_id").alias("_id"))
+    spans = (_passages(docs).groupBy(*[F.col(c).alias(f"_{c}") for c in _DOCUMENT])
              .agg(F.collect_list(F.struct("start_word", "n_words")).alias("_spans")))
-    unnamed, doc_id = _document()
-    rows = docs.join(spans, (unnamed == F.col("_unnamed")) & (doc_id == F.col("_id")), "left").drop("_unnamed", "_id")
+    same = [c == F.col(f"_{name}") for c, name in zip(_document(), _DOCUMENT)]
+    rows = docs.join(spans, same, "left").drop(*[f"_{c}" for c in _DOCUMENT])
     return rows.where("_spans is null").drop("_spans").unionByName(rows.where("_spans is not null").mapInArrow(_cut, docs.schema))

@@ -30,7 +30,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def line_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measures and whether the quality rules keep it."""
-    return line_quality.judged(_table(spark, sf_dir, "documents")).drop("boilerplate")
+    return line_quality.judged(_table(spark, sf_dir, "documents")).drop("boilerplate", "document")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

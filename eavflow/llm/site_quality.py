@@ -1,8 +1,10 @@
 """Quality of documents by empirical Bayes: what a text looks like, and what its site and path are like.
 
-Boosted trees give each document a chance to be good. A site's quality is the mean chance of its documents,
+Boosted trees give each document a chance to be good. A site's quality is the share of good documents that
+the chances of its documents speak for (their mean lies nearer to that of all, as no text says everything),
 shrunk towards the mean of all; a path's is that of its documents, shrunk towards its site's. The fewer
-documents a site or path has, the more it takes from the level above.
+documents a site or path has, the more it takes from the level above. How much is estimated from the data:
+where sites differ little beyond the scatter of their documents, the level above weighs more.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ from eavflow.llm.toxicity import learned_rows
 from eavflow.llm.trees import fitted, scores
 from eavflow.llm.words import blocks
 
-#: The level above weighs as much as so many documents.
-PRIOR_DOCUMENTS = 20.0
+#: The level above weighs as much as so many documents at least and at most.
+PRIOR_BOUNDS = 1.0, 1e6
 KEPT_FROM = 0.5
 FEATURES = ("log_words", "word_length", "repeated", "capitals", "symbols", "marks", "digits", "line_words")
 
@@ -51,11 +53,32 @@ def _measured(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(_features([f.name for f in keep]), schema)
 
 
+def _chance(p: Column, least: float = 0.0) -> Column:
+    return F.greatest(F.lit(least), F.least(F.lit(1 - least), p))
+
+
 def _log_odds(p: Column) -> Column:
-    p = F.greatest(F.lit(1e-4), F.least(F.lit(1 - 1e-4), p))
+    p = _chance(p, 1e-4)
     return F.log(p / (1 - p))
 
 
+def prior_documents(groups: DataFrame) -> float:
+    """How many documents the mean of all weighs as much as, in the mean of a group: the documents' variance within
+    groups over that of the groups' true means (method of moments).
+
+    ``groups`` has n, total and squares of each group's values, and ``center``, the mean of the level above.
+    """
+    n, mean = F.col("n"), F.col("total") / F.col("n")
+    within, between, rows, count, square_n = groups.agg(
+        F.sum(F.col("squares") - n * mean * mean), F.sum(n * (mean - F.col("center")) ** 2), F.sum("n"), F.count("*"), F.sum(n.cast("double") * n)).first()
+    low, high = PRIOR_BOUNDS
+    if not count or count < 2 or rows <= count:
+        return high
+    scatter = max(within, 0.0) / (rows - count)
+    true = (between / (count - 1) - scatter) * (count - 1) / (rows - square_n / rows)
+    return min(max(scatter / true, low), high) if true > 0 else high
+
+
 def judged(docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang") -> DataFrame:
     """doc_id, site, path, ``text_quality``, ``site_quality``, ``path_quality``, ``quality`` and ``kept`` for every row.
 
@@ -68,15 +91,21 @@ def judged(docs: DataFrame, labels: DataFrame, site: str = "source", path: str =
     examples = saved(_measured(learned_rows(docs, labels)), "examples")
     rows = saved(scores(fitted(examples, FEATURES, calibrate=True), _measured(docs))
                  .select("doc_id", "site", "path", F.col("score").alias("text_quality")), "scores")
-    paths = rows.groupBy("site", "path").agg(F.sum("text_quality").alias("path_sum"), F.count("*").alias("path_n"))
-    sites = paths.groupBy(F.col("site").alias("_site")).agg(F.sum("path_sum").alias("site_sum"), F.sum("path_n").alias("site_n"))
-    mean = F.lit(float(rows.agg(F.avg("text_quality")).first()[0] or 0.5))
+    center, square = rows.agg(F.coalesce(F.avg("text_quality"), F.lit(0.5)), F.coalesce(F.avg(F.col("text_quality") ** 2), F.lit(0.25))).first()
+    # Mean chances of good and of bad documents, as calibrated chances imply them.
+    good, bad = (square / center, (center - square) / (1 - center)) if 0 < center < 1 and square - center ** 2 > 1e-9 else (1.0, 0.0)
+    own, mean = (F.col("text_quality") - bad) / (good - bad), F.lit(float(center))
+    paths = saved(rows.groupBy("site", "path").agg(F.sum(own).alias("path_sum"), F.count("*").alias("path_n"), F.sum(own * own).alias("squares")), "paths")
+    sites = paths.groupBy(F.col("site").alias("_site")).agg(
+        F.sum("path_sum").alias("site_sum"), F.sum("path_n").alias("site_n"), F.sum("squares").alias("site_squares"))
     levels = (paths.join(sites, F.col("site").eqNullSafe(F.col("_site")))
-              .select("_site", F.col("path").alias("_path"), "path_sum", "path_n", "site_sum", "site_n"))
-    own = F.col("text_quality")
-    return (rows.join(levels, F.col("site").eqNullSafe(F.col("_site")) & F.col("path").eqNullSafe(F.col("_path")))
-            .withColumn("site_quality", (PRIOR_DOCUMENTS * mean + F.col("site_sum") - own) / (PRIOR_DOCUMENTS + F.col("site_n") - 1))
-            .withColumn("path_quality", (PRIOR_DOCUMENTS * F.col("site_quality") + F.col("path_sum") - own) / (PRIOR_DOCUMENTS + F.col("path_n") - 1))
-            .withColumn("quality", 1 / (1 + F.exp(-(_log_odds(own) + _log_odds(F.col("path_quality")) - _log_odds(mean)))))
-            .select("doc_id", "site", "path", "text_quality", "site_quality", "path_quality", "quality",
+              .select("_site", F.col("path").alias("_path"), "path_sum", "path_n", "squares", "site_sum", "site_n"))
+    of_all = prior_documents(sites.select(F.col("site_n").alias("n"), F.col("site_sum").alias("total"), F.col("site_squares").alias("squares"), mean.alias("center")))
+    of_site = prior_documents(levels.select(F.col("path_n").alias("n"), F.col("path_sum").alias("total"), "squares", (F.col("site_sum") / F.col("site_n")).alias("center")))
+    return (rows.join(levels.drop("squares"), F.col("site").eqNullSafe(F.col("_site")) & F.col("path").eqNullSafe(F.col("_path")))
+            .withColumn("site_quality", (of_all * mean + F.col("site_sum") - own) / (of_all + F.col("site_n") - 1))
+            .withColumn("path_quality", (of_site * F.col("site_quality") + F.col("path_sum") - own) / (of_site + F.col("path_n") - 1))
+            .withColumn("quality", 1 / (1 + F.exp(-(_log_odds(F.col("text_quality")) + _log_odds(F.col("path_quality")) - _log_odds(mean)))))
+            .select("doc_id", "site", "path", "text_quality", _chance(F.col("site_quality")).alias("site_quality"),
+                    _chance(F.col("path_quality")).alias("path_quality"), "quality",
                     (F.col("quality") >= KEPT_FROM).alias("kept")))

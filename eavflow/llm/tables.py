@@ -1,12 +1,9 @@
-"""Intermediate tables in the folder that all executors share, and packed records between tasks."""
+"""Intermediate tables in the folder that all executors share, and how documents are found again in them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +19,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What every row of a table with doc_id and text can be found by: its doc_id, or a digest of its text if it has none."""
-    return F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+    """What every row of a table with doc_id and text can be found by. Rows share it only if they repeat both, nulls included."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(F.col("text").cast("string")).cast("string"))
 
 
 def parts_for(df: DataFrame, text: str, part_bytes: int) -> int:
     """How many parts of about ``part_bytes`` of text ``df`` makes."""
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return max(1, math.ceil(total / part_bytes))
-
-
-def packed(part: np.ndarray, records: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Records of a numpy structure as one row for each part: far cheaper to shuffle than rows."""
-    order = np.argsort(part, kind="stable")
-    part, records = part[order], records[order]
-    cuts = np.flatnonzero(np.diff(part, prepend=-1)) if len(part) else part
-    if len(part):
-        blobs = [records[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(part)])]
-        yield pa.record_batch({"part": pa.array(part[cuts], pa.int32()), "records": pa.array(blobs, pa.binary())})
-
-
-def unpacked(table: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in table.column("records")), kind)

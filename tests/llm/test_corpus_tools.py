@@ -64,6 +64,41 @@ def test_one_of_each_keeps_different_texts_without_an_id(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, one), (0, two), (0, three)])
 
 
+def test_documents_that_share_an_id_are_known_by_their_texts(spark):
+    """A repeated id with different texts, and rows without one, lose nothing to each other in any tool."""
+    one, two, shared = [" ".join(prose(k, 80)) for k in (401, 402, 403)]
+    docs = [(1, one, "a"), (1, two, "a"), (None, one + " " + two, "a"), (1, " ".join(prose(404, 60)) + " " + shared, "b"), (0, shared + " " + " ".join(prose(405, 60)), "b")]
+    texts = lambda df: sorted(r.text for r in df.collect())
+    whole = sorted(t for _, t, _ in docs)
+    assert texts(ngram_join.one_of_each(table(spark, docs))) == whole
+    cut = texts(paragraph_dedup.without_shared_passages(table(spark, docs[:2] + docs[3:])))
+    assert one in cut and two in cut and sum(len(t.split()) for t in cut) < 80 * 4 + 60 * 2 - 40
+    bench = spark.createDataFrame([(1, " ".join(one.split()[5:40]))], "item_id long, text string")
+    assert texts(contamination.without_benchmark(table(spark, docs), bench)) == sorted(t for _, t, _ in docs if one not in t)
+    bad = [(i, " ".join(prose(i, 40) + ["grolk"] * 3 * (i % 4 == 0)), "a") for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, label int")
+    short, other = " ".join(prose(406, 40)), " ".join(prose(407, 40))
+    left = texts(toxicity.without_toxic(table(spark, bad + [(4, short, "a"), (None, other, "a")]), labels))
+    assert short in left and other in left and bad[4][1] not in left
+    verdicts = line_quality.judged(table(spark, docs))
+    assert texts(line_quality.cleaned(table(spark, docs), verdicts)) == whole
+
+
+def test_more_parts_give_the_same_groups_and_no_more_rows(spark, texts, monkeypatch):
+    groups = lambda: sorted(map(str, ngram_join.near_duplicates(table(spark, texts)).collect()))
+    whole, rows = groups(), []
+    counted = ngram_join._shared
+
+    def watched(parts):
+        run = counted(parts)
+        return lambda t: (lambda out: out if out.num_rows <= t.num_rows else pytest.fail("more rows than came in"))(run(t))
+
+    monkeypatch.setattr(ngram_join, "_shared", watched)
+    for size in (20_000, 3_000):
+        monkeypatch.setattr(ngram_join, "PART_BYTES", size)
+        assert groups() == whole
+
+
 def test_mix_meets_targets(spark, texts):
     rows = mixing.mixed_sizes(table(spark, texts)).collect()
     assert len(rows) == len(texts) and all(0 <= r.taken <= 2 * r.size for r in rows)
@@ -83,6 +118,14 @@ def test_chat_round_trip_with_control_strings(spark):
     assert tuple(chat.read_back(out).first())[:5] == (1, 5, want[0], 1, want[1])
 
 
+def test_roles_may_hold_parts_of_marks(spark):
+    roles = [">", "|>", "", "<|", "a|>b"]
+    rows = spark.createDataFrame([(1, i, role, f"t{i}") for i, role in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    out = chat.read_back(chat.formatted(rows.withColumn("parts", chat.text_part(F.col("text")))))
+    turns = "".join(f"{role}\nt{i}\n" for i, role in enumerate(roles))
+    assert out.first()["turns_sha256"] == spark.range(1).select(F.sha2(F.lit(turns), 256)).first()[0]
+
+
 def test_attachments_keep_their_order(spark):
     rows = spark.sql(f"select 1L conv_id, 0L turn, 'user' role, cast(array(struct('image', null, 'a.png', 4L), struct('text', 'hi', null, null), "
                      f"struct('audio', null, 'b.wav', 2L)) as array<{chat.PART}>) parts")
@@ -188,7 +231,7 @@ def test_paragraphs_that_drift_stay_linked():
     at = np.cumsum(n) - n
     content, sets = paragraph_dedup._contents(shingles, at, n), [set(x) for x in np.split(shingles, at[1:])]
     posted = pa.Table.from_batches(paragraph_dedup._posted(1)([pa.record_batch({
-        "doc_id": pa.array(range(len(docs))), "unnamed": pa.array([False] * len(docs)), "text": pa.array(docs)})]))
+        "doc_id": pa.array(range(len(docs))), "unnamed": pa.array([False] * len(docs)), "text_key": pa.array(range(len(docs))), "text": pa.array(docs)})]))
 
     def groups(pairs):
         group = {c: c for c in content.tolist()}
@@ -232,6 +275,84 @@ def test_learned_scores_on_held_out_texts(spark):
     assert site_quality.judged(table(spark, docs), labels.limit(0)).where("quality between 0 and 1").count() == 601
 
 
+def test_sparse_sites_move_further_to_the_mean_and_sites_help_to_judge(spark):
+    r = random.Random(8)
+    docs, labels, n = [], [], 0
+    for site, size, share in [("good", 400, 0.9), ("bad", 400, 0.1), ("small", 6, 0.1), *[(f"s{k}", 60, r.choice([0.2, 0.8])) for k in range(12)]]:
+        for _ in range(size):
+            good = r.random() < share
+            marked = r.random() < (0.65 if good else 0.35)  # the text says a little about its quality
+            docs.append((n, " ".join(prose(n, 30) + ["###"] * 4 * (not marked)), site))
+            labels.append((n, int(good)))
+            n += 1
+    known = {i: y for i, y in labels}
+    rows = site_quality.judged(table(spark, docs), spark.createDataFrame([x for x in labels if x[0] % 2], "doc_id long, label int"), path="source").collect()
+    mean = np.mean([x.text_quality for x in rows])
+    of = lambda site: [x for x in rows if x.site == site]
+    away = lambda site: mean - np.mean([x.site_quality for x in of(site)])
+    assert 0 < away("small") < away("bad")  # both have one good document in ten
+    tested = [x for x in rows if x.doc_id % 2 == 0]
+    right = lambda score: np.mean([(score(x) >= 0.5) == known[x.doc_id] for x in tested])
+    assert right(lambda x: x.quality) > right(lambda x: x.text_quality) + 0.05
+
+
+def test_prior_grows_as_groups_differ_less(spark):
+    r = np.random.default_rng(4)
+    def prior(spread):
+        values = [r.normal(0.5 + m, 0.2, n) for m, n in zip(r.normal(0, spread, 400), r.integers(2, 60, 400))]
+        center = float(np.concatenate(values).mean())
+        return site_quality.prior_documents(spark.createDataFrame(
+            [(len(v), float(v.sum()), float((v * v).sum()), center) for v in values], "n long, total double, squares double, center double"))
+    assert abs(prior(0.1) - 4) < 1 and abs(prior(0.4) - 1) < 0.01 and prior(0.02) > 40
+
+
+def test_measures_of_single_texts_equal_plain_counts(spark):
+    r = random.Random(3)
+    texts = ["", None, " \n\t", "a", "one two\none two\n\nthree", "x\x0by\x0cz\r\nx\x0by\x0cz\r", "é# $% &|<>*", "\u00a0 \u2003"]
+    texts += ["\n".join(" ".join(r.choice(["a", "b", "c#", "dé"]) for _ in range(r.choice([1, 3, 9]))) for _ in range(r.choice([1, 5, 20]))) for _ in range(40)]
+    def plain(text):
+        words = WORD.findall(text or "")
+        seen, again = set(), 0
+        for line in (text or "").split("\n"):
+            again += bool(WORD.search(line)) and line in seen
+            seen.add(line)
+        runs = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        covered = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(8)}
+        failed = len(words) < 20 or 100 * len(covered) > 30 * len(words)
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), again, len(covered), failed
+    rows = line_quality.judged(table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: tuple(r[1:7]) for r in rows} == {i: plain(t) for i, t in enumerate(texts)}
+
+
+def test_benchmark_search_equals_trying_every_place(spark):
+    r = random.Random(6)
+    items = [(i, " ".join(r.choice("abcdefghij") for _ in range(20))) for i in range(6)]
+    def changed(words, edits):
+        words = words.split()
+        for _ in range(edits):
+            at = r.randrange(len(words))
+            words[at:at + 1] = r.choice([[], ["x"], [words[at], "y"]])
+        return " ".join(words)
+    docs = [(n, " ".join(prose(n, 9) + [changed(items[n % 6][1], n % 6)] + prose(n + 50, 9)), "a") for n in range(60)]
+    def distance(item, text):
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            last, row = row, [i]
+            for j, b in enumerate(text, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+        return min(row)
+    want = {(n, i, d) for n, t, _ in docs for i, item in items if (d := distance(item.split(), t.split())) <= 3}
+    found = contamination.contaminated(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(x.doc_id, x.item_id, x.distance) for x in found} == want and len(want) > 30
+
+
+@pytest.mark.parametrize("html", [
+    '<article>Story</article><div id="comments"><article class="comment-body">First!</article></div>',
+    '<aside><article>Read next</article></aside><main>Story</main>'])
+def test_articles_in_comments_and_sidebars_are_not_the_text(html):
+    assert html_text.blocks_of(html) == (["Story"], True)
+
+
 def test_empty_tables(spark):
     none, labels = table(spark, []), spark.createDataFrame([], "doc_id long, label int")
     pages, bench = [spark.createDataFrame([], s) for s in ("page_id long, url string, html string", "item_id long, text string")]
