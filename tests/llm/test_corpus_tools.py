@@ -278,7 +278,7 @@ def test_learned_scores_on_held_out_texts(spark):
 def test_sparse_sites_move_further_to_the_mean_and_sites_help_to_judge(spark):
     r = random.Random(8)
     docs, labels, n = [], [], 0
-    for site, size, share in [("good", 400, 0.9), ("bad", 400, 0.1), ("small", 6, 0.1), *[(f"s{k}", 60, r.choice([0.2, 0.8])) for k in range(12)]]:
+    for site, size, share in [("good", 400, 0.9), ("bad", 400, 0.1), *[(f"small{k}", 6, 0.1) for k in range(15)], *[(f"s{k}", 60, r.choice([0.2, 0.8])) for k in range(12)]]:
         for _ in range(size):
             good = r.random() < share
             marked = r.random() < (0.65 if good else 0.35)  # the text says a little about its quality
@@ -288,7 +288,7 @@ def test_sparse_sites_move_further_to_the_mean_and_sites_help_to_judge(spark):
     known = {i: y for i, y in labels}
     rows = site_quality.judged(table(spark, docs), spark.createDataFrame([x for x in labels if x[0] % 2], "doc_id long, label int"), path="source").collect()
     mean = np.mean([x.text_quality for x in rows])
-    of = lambda site: [x for x in rows if x.site == site]
+    of = lambda site: [x for x in rows if x.site.startswith(site)]
     away = lambda site: mean - np.mean([x.site_quality for x in of(site)])
     assert 0 < away("small") < away("bad")  # both have one good document in ten
     tested = [x for x in rows if x.doc_id % 2 == 0]
