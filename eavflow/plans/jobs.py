@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eavflow.functions.sizing import fits_broadcast
 from eavflow.operators.dimension import DIMENSION_COLUMNS, denormalize_stocks, new_stock_rows
-from eavflow.operators.quality import quarantine
+from eavflow.operators.quality import months_to_update, quarantine
 from eavflow.operators.registry import describe_columns, lookup_dict, new_attributes
 from eavflow.operators.reshape import cell_arrays, explode_cells, to_facts
 from eavflow.operators.selection import (active_instruments, exclude_loaded, extract_period,
@@ -285,9 +285,9 @@ def purge_facts(m: Migration, period: Period, scope: str = "period") -> int:
 def reload_period(m: Migration, period: Period, scope: str = "period") -> dict[str, int]:
     """Purge and reload one period. In order: sync the registry; replace the facts with the
     survivors plus the reloaded facts in one write; replace the dimension with the rows of stocks that
-    are not active plus the migrated ones, in one write too, so readers never miss the active stocks. ``scope='history'`` purges every date of the active stocks, as the
-    original system did; the default keeps their dates outside the period, and then only the
-    months of the period are read and rewritten."""
+    are not active plus the migrated ones, in one write too, so readers never miss the active stocks.
+    ``scope='history'`` purges every date of the active stocks, as the original system did; the default
+    keeps their dates outside the period, and then only the months of the period are read and rewritten."""
     resume_loads(m)
     added = sync_attributes(m)
     active = active_set(m, period)
@@ -342,18 +342,19 @@ def dedupe_facts(m: Migration) -> int:
 
 def upsert_facts(m: Migration) -> int:
     """Merge instrument_daily stock rows into the facts: keys the source holds get its distinct
-    current values, every other fact stays with its repeats. Idempotent."""
+    current values, every other fact stays with its repeats. Only months with a difference are
+    rewritten, so a second run writes nothing. Returns facts written."""
     resume_loads(m)
     sync_attributes(m)
     src, df = m.source("instrument_daily")
     new = to_facts(stock_rows(m, src, df), src,
                    lookup_dict(m.registry, *(df for _, df in m.sources()))).distinct()
-    keys = new.select(F.col("instrument_id").alias("__i"), F.col("attribute_id").alias("__a"),
-                      F.col("trade_date").alias("__d")).distinct()
-    cond = ((F.col("instrument_id") == F.col("__i")) & (F.col("attribute_id") == F.col("__a"))
-            & (F.col("trade_date") == F.col("__d")))
-    old = m.fact.join(keys, cond, "left_anti")
-    return m.lake.replace(FACT, old.select(*FACT_COLUMNS).unionByName(new))
+    months = [r["month"] for r in months_to_update(new, m.fact).collect()]
+    if not months:
+        return 0
+    changed = new.where(F.trunc("trade_date", "month").isin(months))
+    return m.lake.rewrite_months(FACT, {month_of(d) for d in months},
+                                 lambda held: without_fact(held, changed).select(*FACT_COLUMNS).unionByName(changed))
 
 
 def without_fact(facts: DataFrame, held: DataFrame) -> DataFrame:

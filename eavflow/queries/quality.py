@@ -54,17 +54,17 @@ WHERE NOT COALESCE(CASE r.dtype
   ELSE TRUE END, FALSE)"""
 
 
-def _cells_and_lookup(spark: SparkSession, t: Tables):
+def _cells_and_facts(spark: SparkSession, t: Tables) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The cells of instrument_daily as facts, the loaded facts, and the attribute ids of the cells."""
     lookup = reg.lookup_dict(_synced_registry(spark, t), t.instrument_daily)
-    return q.source_cells(t.instrument_daily, INSTRUMENT_DAILY, t.stock, lookup), lookup
+    ids = sorted({lookup[m] for m in INSTRUMENT_DAILY.load_measures(t.instrument_daily)})
+    return q.source_cells(t.instrument_daily, INSTRUMENT_DAILY, t.stock, lookup), t.fact, ids
 
 
 def reconcile_facts_to_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys on loaded days where instrument_daily's values and the facts' values differ."""
     t = Tables(spark, tables_dir)
-    cells_df, lookup = _cells_and_lookup(spark, t)
-    ids = sorted({lookup[m] for m in INSTRUMENT_DAILY.load_measures(t.instrument_daily)})
-    return q.reconcile(cells_df, t.fact, ids)
+    return q.reconcile(*_cells_and_facts(spark, t))
 
 
 _SOURCE_CELLS = (f"SELECT c.instrument_id, l.attribute_id, c.trade_date, c.value FROM ("
@@ -90,8 +90,7 @@ FROM g WHERE source_values <> fact_values"""
 def detect_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts whose value matches none of the current source values for their key."""
     t = Tables(spark, tables_dir)
-    cells_df, _ = _cells_and_lookup(spark, t)
-    return q.corrections(cells_df, t.fact)
+    return q.corrections(*_cells_and_facts(spark, t))
 
 
 DETECT_CORRECTIONS_SQL = f"""WITH {SYNCED_REGISTRY},

@@ -57,12 +57,12 @@ def pivot_facts_to_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The first grouping collects distinct values per (instrument, day, name) with map-side partial
     aggregation, so repeated facts collapse before any shuffle; the second gathers at most one
-    entry per attribute name. The registry join is a broadcast of a catalog-sized table.
+    entry per attribute name. The planner broadcasts the registry while it is small.
     """
     t = Tables(spark, tables_dir)
     names = (t.attribute_registry.where(F.col("id").isNotNull() & F.col("name").isNotNull())
              .select(F.col("id").alias("attribute_id"), "name").distinct())
-    named = t.fact.join(F.broadcast(names), "attribute_id")
+    named = t.fact.join(names, "attribute_id")
     per_name = (named.groupBy("instrument_id", "trade_date", "name")
                      .agg(F.array_sort(F.collect_set("value")).alias("vals")))
     return (per_name.groupBy("instrument_id", "trade_date")

@@ -102,6 +102,22 @@ def test_a_commit_during_a_load_makes_it_judge_again(spark, monkeypatch):
     assert {(f[0], f[2]) for f in facts(m)} == {(r[0], r[1]) for r in DAILY}
 
 
+def test_upsert_writes_only_months_with_a_difference(spark):
+    later = [(1, dt.date(2024, 3, 5), DEC("3.00"), None, None, None, None)]
+    m = migration(spark, DAILY + later)
+    jobs.upsert_facts(m)
+    jobs.compact_facts(m)
+    whole, version = facts(m), m.lake.state(FACT).version
+    assert jobs.upsert_facts(m) == 0 and m.lake.state(FACT).version == version
+    price = next(f for f in whole if f[2] == DAY and f[3] == "1.00")
+    old, other = (*price[:3], "0.50"), (price[0], 99, DAY, "x")  # a value the source has corrected since, and one it never had
+    m.lake.append(FACT, spark.createDataFrame([old, price, other, other], m.fact.schema))
+    march = {s["path"] for s in m.lake.state(FACT).segments if s["month"] == "2024-03-01"}
+    assert jobs.upsert_facts(m) == len(whole) + 1
+    assert facts(m) == sorted([*whole, other, other])
+    assert march and march <= set(m.lake.state(FACT).paths)
+
+
 def test_backfill_fills_what_an_earlier_job_registered_and_repeats_nothing(spark):
     tables = write_tables(spark, {
         "stock": (STOCKS, None), "instrument_daily": (DAILY, None), "attribute_registry": ([(1, "open_price", "decimal")], None),
