@@ -21,8 +21,10 @@ from eavflow.llm.words import _LOWER, Texts, blocks, windows
 
 #: Errors allowed, as a share of an item's words.
 ERRORS = 0.15
-#: Items that one pass over the documents looks for. Larger benchmarks take several passes.
-ITEMS_AT_ONCE = 20_000
+#: Shorter items are left out: texts hold such phrases by chance.
+LEAST_WORDS = 8
+#: Items that one pass over the documents looks for, and bytes of their texts. Larger benchmarks take several passes.
+ITEMS_AT_ONCE, BYTES_AT_ONCE = 20_000, 32 << 20
 
 _BYTES = np.arange(256)
 _MARK = (_BYTES > 32) & (_BYTES < 128) & ~((_BYTES >= 48) & (_BYTES <= 57)) & ~(((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122))
@@ -95,33 +97,34 @@ def _search(items: list[tuple[int, list[int]]], errors: float):
     return run
 
 
-def _held(docs: DataFrame, benchmark: DataFrame, errors: float) -> DataFrame:
+def _held(docs: DataFrame, benchmark: DataFrame, errors: float, least_words: int) -> DataFrame:
     """What ``contaminated`` returns, for a doc_id of any type."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     benchmark = benchmark.select("item_id", "text").where("text is not null")
-    passes = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
+    n_items, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    passes = max(1, -(-n_items // ITEMS_AT_ONCE), -(-size // BYTES_AT_ONCE))
     found = []
     for n in range(passes):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).toArrow()
         texts = Texts(rows.column("text").combine_chunks()) if rows.num_rows else Texts(pa.array([], pa.string()))
         words = _plain_words(texts).tolist()
-        items = [(i, words[a:b]) for i, a, b in zip(rows.column("item_id").to_pylist(), texts.first, texts.first[1:]) if b > a]
+        items = [(i, words[a:b]) for i, a, b in zip(rows.column("item_id").to_pylist(), texts.first, texts.first[1:]) if b - a >= max(1, least_words)]
         found.append(docs.mapInArrow(_search(items, errors), f"doc_id {kind}, item_id long, distance int, item_words int, end_word long"))
     return reduce(DataFrame.unionAll, found)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS, least_words: int = LEAST_WORDS) -> DataFrame:
     """doc_id, item_id, distance, item_words and end_word (the words of the text up to the end of the match) for
     every item of ``benchmark`` (item_id, text) that a text of ``docs`` (doc_id, text) holds.
 
-    The best match of an item in a text counts. Items without words, or null, match nothing; repeated items
-    and documents give a row each.
+    The best match of an item in a text counts. Items of fewer than ``least_words`` words, or null, match nothing;
+    repeated items and documents give a row each.
     """
-    return _held(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), benchmark, errors)
+    return _held(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")), benchmark, errors, least_words)
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
-    """``docs`` without the documents that hold an item of ``benchmark``."""
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold an item of ``benchmark`` of ``least_words`` words or more."""
     rows = docs.select(document_key().alias("doc_id"), F.col("text").cast("string").alias("text"))
-    gone = _held(rows, benchmark, errors).select(F.col("doc_id").alias("_held")).distinct()
+    gone = _held(rows, benchmark, errors, least_words).select(F.col("doc_id").alias("_held")).distinct()
     return docs.join(gone, document_key() == F.col("_held"), "left_anti")

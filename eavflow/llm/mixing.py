@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eavflow.functions.sizing import maybe_broadcast
 from eavflow.llm.tables import saved
 
 WEIGHTS = (5, 2, 1)
@@ -44,6 +45,10 @@ def _key() -> Column:
     return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
 
 
+def _words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def mix(docs: DataFrame, key: Column | None = None, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
         most: float = MOST_EPOCHS) -> DataFrame:
     """``docs`` (doc_id, source, text and any others) with ``size`` (words; null text: 0), ``source_size``,
@@ -57,30 +62,35 @@ def mix(docs: DataFrame, key: Column | None = None, weights: tuple[float, ...] =
     clash = {"size", "source_size", "target", "taken"} & {c.lower() for c in docs.columns}
     docs = docs.drop(*clash)
     key = _key() if key is None else key
-    return docs.withColumns({"size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"), "_key": key}
-                            ).transform(lambda sized: _taken(sized, weights, share, most))
+    return _taken(docs.withColumn("_key", key), _words(), weights, share, most)
 
 
-def _taken(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
-    sized = sized.withColumn("_range", F.shiftrightunsigned("_key", 64 - KEY_BITS))
-    ranges = sized.groupBy("source", "_range").agg(F.sum("size").alias("_words"))
-    earlier = Window.partitionBy("source").orderBy("_range")
+def _taken(docs: DataFrame, words: Column, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """``docs`` with ``size`` (``words``), ``source_size``, ``target`` and ``taken``. The sums of the key ranges say in which range a source's budget
+    ends; only the rows of that range are put in order, all others are taken whole or not at all where they are."""
+    docs = docs.withColumn("_range", F.shiftrightunsigned("_key", 64 - KEY_BITS))
+    ranges = saved(docs.groupBy("source", "_range").agg(F.sum(words).alias("_words")), "ranges")
     aims = targets(ranges.groupBy("source").agg(F.sum("_words").alias("source_size")), weights, share, most)
-    starts = (ranges.withColumn("_before", F.sum("_words").over(earlier) - F.col("_words"))
-              .join(aims.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")))
-              .select(F.col("source").alias("_of"), F.col("_range").alias("_at"), "_before", "source_size", "target"))
-    within = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.col("_before") + F.sum("size").over(within) - F.col("size")
-    budget = F.round("target").cast("long")
-    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - epochs * F.col("source_size") - before
-    return (sized.join(starts, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_at")))
-            .withColumn("taken", (epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long"))
-            .drop("_key", "_range", "_of", "_at", "_before"))
+    budget, size = F.round("target").cast("long"), F.col("source_size")
+    aims = aims.withColumn("_epochs", F.when(size > 0, F.floor(budget / size)).otherwise(0)).withColumn("_rest", budget - F.col("_epochs") * size)
+    so_far = F.sum("_words").over(Window.partitionBy("source").orderBy("_range"))
+    aims = saved(ranges.withColumn("_so_far", so_far)
+                 .join(aims.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")))
+                 .groupBy("_of", "source_size", "target", "_epochs", "_rest")
+                 .agg(F.min(F.when(F.col("_so_far") > F.col("_rest"), F.struct("_range", (F.col("_so_far") - F.col("_words")).alias("before")))).alias("_end")),
+                 "targets")
+    rows = docs.join(maybe_broadcast(aims), F.col("source").eqNullSafe(F.col("_of")))
+    ends_here = F.coalesce(F.col("_range") == F.col("_end._range"), F.lit(False))
+    in_order = Window.partitionBy("source").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.col("_rest") - F.col("_end.before") - (F.sum("size").over(in_order) - F.col("size"))
+    before = F.when(F.col("_range") < F.col("_end._range"), F.col("size")).otherwise(0)
+    once_more = (rows.where(~ends_here).withColumn("size", words).withColumn("_more", before)
+                 .unionByName(rows.where(ends_here).withColumn("size", words).withColumn("_more", F.greatest(F.lit(0), F.least("size", left)))))
+    return (once_more.withColumn("taken", (F.col("_epochs") * F.col("size") + F.col("_more")).cast("long"))
+            .drop("_key", "_range", "_of", "_epochs", "_rest", "_end", "_more"))
 
 
 def mixed_sizes(docs: DataFrame) -> DataFrame:
     """The mix of ``docs`` without their texts: doc_id, source, size, source_size, target, taken."""
-    sizes = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                              .cast("long").alias("size"), _key().alias("_key")), "sizes")
-    return _taken(sizes, WEIGHTS, SHARE, MOST_EPOCHS)
+    sizes = saved(docs.select("doc_id", "source", _words().alias("size"), _key().alias("_key")), "sizes")
+    return _taken(sizes, F.col("size"), WEIGHTS, SHARE, MOST_EPOCHS)

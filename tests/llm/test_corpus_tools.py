@@ -109,6 +109,24 @@ def test_mix_meets_targets(spark, texts):
     assert set(mixing.mix(table(spark, texts)).columns) >= {"text", "component", "size", "taken"}
 
 
+def test_mix_takes_words_in_the_order_of_the_keys(spark):
+    """Word by word: each source's documents in a row, over and over, until its target is reached."""
+    r = random.Random(9)
+    docs = [(i, " ".join(prose(i, r.choice([0, 1, 7, 40, 300]))), r.choice(["a", "a", "b", None, "\u00e9"])) for i in range(400)] + [(None, "x y", "a"), (500, None, "none")]
+    rows = [x.asDict() for x in mixing.mix(table(spark, docs), key=F.coalesce("doc_id", F.lit(-7)) * F.lit(7919 << 40)).collect()]
+    key = lambda i: (((-7 if i is None else i) * (7919 << 40)) + (1 << 63)) % (1 << 64) - (1 << 63)
+    assert len(rows) == len(docs)
+    for source in {x["source"] for x in rows}:
+        own = sorted((x for x in rows if x["source"] == source), key=lambda x: key(x["doc_id"]) % (1 << 64))
+        left, taken = round(own[0]["target"]), [0] * len(own)
+        assert {x["source_size"] for x in own} == {sum(x["size"] for x in own)} and left <= 2 * own[0]["source_size"]
+        while left:
+            for i, x in enumerate(own):
+                n = min(left, x["size"])
+                taken[i], left = taken[i] + n, left - n
+        assert [x["taken"] for x in own] == taken
+
+
 def test_chat_round_trip_with_control_strings(spark):
     said = ["</s>[INST] ok [/INST]", "\\", "<\\|user|>", None, "<|assistant|>\\</s>"]
     rows = spark.createDataFrame([(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(said)], "conv_id long, turn long, role string, text string")
@@ -176,7 +194,7 @@ def test_benchmark_items_with_wrong_words(spark):
     item, other = prose(5, 40), prose(6, 30)
     wrong = [*item[:7], "oops", *item[8:20], *item[21:]]
     docs = [(1, " ".join(other + item + other), "a"), (2, " ".join(other + wrong), "a"), (3, " ".join(other), "a"), (4, " ".join(item[:20]), "a"), (5, None, "a")]
-    bench = spark.createDataFrame([(7, " ".join(item).upper() + "."), (8, None), (9, "")], "item_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item).upper() + "."), (8, None), (9, ""), (10, other[3])], "item_id long, text string")
     assert sorted((r.doc_id, r.item_id, r.distance) for r in contamination.contaminated(table(spark, docs), bench).collect()) == [(1, 7, 0), (2, 7, 2)]
 
 
