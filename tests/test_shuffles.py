@@ -36,3 +36,20 @@ def test_rows_become_facts_after_the_pending_shuffle_and_facts_are_not_broadcast
     p = plan(jobs.pending_facts(m, m.fact, [(source, df)], lookup))
     assert p.index("Expand") < p.index("SortMergeJoin") < p.index(BY_DAY)
     assert "LeftAnti" in p[p.index("SortMergeJoin"):].splitlines()[0]
+
+
+def test_facts_by_day_are_the_facts(synced):
+    _, source, df, lookup = synced
+    a, b = facts_by_day(df, source, lookup), to_facts(df, source, lookup)
+    assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.mark.parametrize("check", ["differences", "duplicate_facts"])
+def test_facts_and_sources_are_shuffled_once_each_and_before_any_grouping(synced, check):
+    m, source, df, lookup = synced
+    facts = facts_by_day(df, source, lookup)
+    args = {"corrections": (facts, m.fact, sorted(lookup.values())), "duplicate_facts": (m.fact,)}.get(check, (facts, m.fact))
+    p = plan(getattr(quality, check)(*args))
+    sides = 1 if check == "duplicate_facts" else 2
+    assert p.count(f"{BY_DAY}#") == sides and p.count("REPARTITION_BY_COL") == sides
+    assert "Aggregate" not in p[p.index("REPARTITION_BY_COL"):]
