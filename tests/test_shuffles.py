@@ -44,7 +44,7 @@ def test_facts_by_day_are_the_facts(synced):
     assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-@pytest.mark.parametrize("check", ["differences", "duplicate_facts"])
+@pytest.mark.parametrize("check", ["differences", "months_to_update", "merge_facts", "duplicate_facts"])
 def test_facts_and_sources_are_shuffled_once_each_and_before_any_grouping(synced, check):
     m, source, df, lookup = synced
     facts = facts_by_day(df, source, lookup)
