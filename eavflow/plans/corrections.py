@@ -107,11 +107,19 @@ def publish_changes(m: Migration) -> int:
     if not m.lake.exists(CHANGES):
         m.lake.create(CHANGES, "instrument_id bigint, attribute_id bigint, trade_date date, value string, rows_before bigint, rows_after bigint")
     published = max(map(int, m.lake.state(CHANGES).tags), default=now.version)
-    before, after = m.lake.changed(FACT, m.lake.state_at(FACT, published), now)
+    changes = changed_facts(*m.lake.changed(FACT, m.lake.state_at(FACT, published), now))
+    return m.lake.append(CHANGES, changes, tag=str(now.version))
+
+
+def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct fact that the two hold a different number of times, with both numbers.
+
+    The facts are shuffled first: to count in parts before would take memory for nearly every fact that a task reads.
+    """
     counted = before.select(*FACT_COLUMNS, F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
-        after.select(*FACT_COLUMNS, F.lit(0).alias("b"), F.lit(1).alias("a")))
+        after.select(*FACT_COLUMNS, F.lit(0).alias("b"), F.lit(1).alias("a"))).repartition(*FACT_COLUMNS)
     changes = counted.groupBy(*FACT_COLUMNS).agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"))
-    return m.lake.append(CHANGES, changes.where("rows_before != rows_after"), tag=str(now.version))
+    return changes.where("rows_before != rows_after")
 
 
 def publish_reload_changes(m: Migration, period: Period) -> int:

@@ -44,7 +44,7 @@ def test_facts_by_day_are_the_facts(synced):
     assert a.count() > 0 and a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-@pytest.mark.parametrize("check", ["differences", "months_to_update", "merge_facts", "duplicate_facts"])
+@pytest.mark.parametrize("check", ["differences", "months_to_update", "merge_facts", "corrections", "duplicate_facts"])
 def test_facts_and_sources_are_shuffled_once_each_and_before_any_grouping(synced, check):
     m, source, df, lookup = synced
     facts = facts_by_day(df, source, lookup)
@@ -53,3 +53,9 @@ def test_facts_and_sources_are_shuffled_once_each_and_before_any_grouping(synced
     sides = 1 if check == "duplicate_facts" else 2
     assert p.count(f"{BY_DAY}#") == sides and p.count("REPARTITION_BY_COL") == sides
     assert "Aggregate" not in p[p.index("REPARTITION_BY_COL"):]
+
+
+def test_changes_are_counted_after_the_shuffle(synced):
+    m = synced[0]
+    p = plan(corrections.changed_facts(m.fact, m.fact))
+    assert p.count(BY_DAY) == 1 and "Aggregate" not in p[p.index(BY_DAY):]
